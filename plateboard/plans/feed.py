@@ -47,7 +47,7 @@ def _manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _reviews_with_tick(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid reviews of the feed, each in its file's tick."""
     parsed = parse_lines(_lines(spark, tables_dir))
-    return feed_src.with_tick(valid_reviews(parsed), _manifest(spark, tables_dir))
+    return feed_src.with_tick(valid_reviews(parsed), feed_src.file_ticks(_manifest(spark, tables_dir)))
 
 
 def _tick_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def json_ingest_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     parsed = parse_lines(_lines(spark, tables_dir))
     assert_all_valid(parsed)
-    r = feed_src.with_tick(require_valid(parsed), _manifest(spark, tables_dir))
+    r = feed_src.with_tick(require_valid(parsed), feed_src.file_ticks(_manifest(spark, tables_dir)))
     return r.select("file_name", "line_no", "tick", "cuisine", "evaluation", "points")
 
 

@@ -37,9 +37,9 @@ def file_ticks(manifest: DataFrame) -> DataFrame:
     return ticks
 
 
-def with_tick(lines: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Each line with the tick of its file; lines of unlisted files are dropped."""
-    return lines.join(file_ticks(manifest), "file_name", "inner")
+def with_tick(lines: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Each line with the tick of its file (``ticks`` from :func:`file_ticks`); lines of unlisted files are dropped."""
+    return lines.join(ticks, "file_name", "inner")
 
 
 def max_tick(manifest: DataFrame) -> DataFrame:
