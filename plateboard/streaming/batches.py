@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from plateboard.functions.scoring import DEFAULT_LIMIT_PCT, DEFAULT_TOP_K
 from plateboard.operators.leaderboard import RESULT_MEASURES, leaderboard, rank_summary
@@ -23,7 +24,19 @@ from plateboard.sources.ingest import parse_lines, quarantine, valid_reviews
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-_TICK_DIR = re.compile(r"/tick=(-?\d+)/")
+_STATE_DIR = re.compile(r"/tick=(-?\d+)/batch_id=(-?\d+)/")
+
+# Per-tick summaries kept as window state, partitioned by tick and batch.
+STATE_SCHEMA = StructType(
+    [
+        StructField("cuisine", StringType()),
+        StructField("reviews", LongType()),
+        StructField("neg_reviews", LongType()),
+        StructField("net_points", LongType()),
+        StructField("tick", LongType()),
+        StructField("batch_id", LongType()),
+    ]
+)
 
 
 def write_partitions(df: DataFrame, path: str, by: str, fmt: str = "parquet") -> None:
@@ -147,7 +160,7 @@ def emit_windows(
         return
     lo = max(min(ends) - size + 1, 0)
     hi = max(ends)
-    stored = spark.read.parquet(state_dir).where(F.col("tick").between(lo, hi))
+    stored = spark.read.schema(STATE_SCHEMA).parquet(state_dir).where(F.col("tick").between(lo, hi))
     wanted = F.array(*[F.lit(e).cast("long") for e in ends])
     exploded = stored.select(
         F.explode(F.array_intersect(window_ends(F.col("tick").cast("long"), size, slide, F.lit(hi).cast("long")), wanted)).alias(
@@ -195,36 +208,35 @@ def window_leaderboards(
             parsed = parsed.persist()
         reviews = _reviews_of_batch(parsed, ticks_of_files, quarantine_dir, batch_id)
         summary = key_summary(reviews, "cuisine", ("tick",)).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        summary = summary.persist()
-        ticks = sorted(r["tick"] for r in summary.select("tick").distinct().collect())
-        parsed.unpersist()
-        if not ticks:
-            summary.unpersist()
-            return
-        previous = _latest_stored_tick(spark, state_dir, below=ticks[0])
         summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "tick", "batch_id"
         ).parquet(state_dir)
-        summary.unpersist()
-        latest = max(ticks[-1], previous)
+        parsed.unpersist()
+        stored = _stored_ticks(spark, state_dir)
+        ticks = sorted(t for t, b in stored if b == batch_id)
+        if not ticks:
+            return
+        earlier = [t for t, _ in stored if t < ticks[0]]
+        previous = max(earlier) if earlier else -1
+        latest = max(t for t, _ in stored)
         ends = _ends_to_emit(ticks, previous, latest, size, slide)
         emit_windows(spark, state_dir, output_dir, ends, size, slide, limit_pct, k, fmt, show)
 
     return handle
 
 
-def _latest_stored_tick(spark: SparkSession, state_dir: str, below: int) -> int:
-    """Largest tick already in the state below ``below``, or -1.
-
-    Reads the ``tick=N`` folder names from the file listing; no job runs.
-    """
+def _stored_ticks(spark: SparkSession, state_dir: str) -> list[tuple[int, int]]:
+    """(tick, batch_id) of every summary in the state, read from the folder names; no job runs."""
     try:
-        files = spark.read.parquet(state_dir).inputFiles()
+        files = spark.read.schema(STATE_SCHEMA).parquet(state_dir).inputFiles()
     except Exception:
-        return -1
-    found = [int(m.group(1)) for f in files for m in [_TICK_DIR.search(f)] if m]
-    below_ticks = [t for t in found if t < below]
-    return max(below_ticks) if below_ticks else -1
+        return []
+    found = set()
+    for f in files:
+        m = _STATE_DIR.search(f)
+        if m:
+            found.add((int(m.group(1)), int(m.group(2))))
+    return sorted(found)
 
 
 def finish_windows(
@@ -240,7 +252,8 @@ def finish_windows(
     show: bool = True,
 ) -> None:
     """After the feed ends, rank the windows that close on ticks no file arrived in."""
-    previous = _latest_stored_tick(spark, state_dir, below=last_tick + 1)
+    stored = [t for t, _ in _stored_ticks(spark, state_dir) if t <= last_tick]
+    previous = max(stored) if stored else -1
     ends = [e for e in range(previous + 1, last_tick + 1) if (e + 1) % slide == 0]
     emit_windows(spark, state_dir, output_dir, ends, size, slide, limit_pct, k, fmt, show)
 
@@ -248,25 +261,58 @@ def finish_windows(
 RESULT_COLUMNS = ("cuisine", *RESULT_MEASURES)
 
 
-def _line_count(text: str) -> F.Column:
-    """Lines of a file's text as the text reader counts them (a final line break ends, not starts, a line)."""
-    t = F.col(text)
-    pieces = F.size(F.split(t, r"\r\n|\r|\n", -1))
-    ends_with_break = F.when(t.rlike(r"(\r\n|\r|\n)$"), F.lit(1)).otherwise(F.lit(0))
-    return F.when(F.length(t) == 0, F.lit(0)).otherwise(pieces - ends_with_break).cast("long")
-
+def _listed_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names (paths inside ``folder``) of every file below it, empty files included; listing only."""
+    from urllib.parse import unquote, urlparse
 
-def batch_contents(manifest: DataFrame, output_dir: str) -> BatchHandler:
-    """What each batch held: per tick, the files read (empty ones included) and their lines."""
+    from plateboard.streaming.source import qualified_root
 
+    root = unquote(urlparse(qualified_root(spark, folder)).path).rstrip("/") + "/"
+    try:
+        uris = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).inputFiles()
+    except Exception:
+        return []
+    names = []
+    for u in uris:
+        p = unquote(urlparse(u).path)
+        if p.startswith(root):
+            names.append(p[len(root):])
+    return names
+
+
+def batch_contents(manifest: DataFrame, watch_dir: str, output_dir: str, seen_dir: str) -> BatchHandler:
+    """What each batch held: per tick, the files it brought (empty ones included) and their lines.
+
+    Spark's file scan skips empty files, so the files a batch brought are
+    found by listing the watched folder and setting aside the files that
+    earlier batches recorded in ``seen_dir``.  Line counts come from the
+    batch's rows.
+    """
     ticks = file_ticks(manifest)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        files = with_tick(batch.select("file_name", F.decode("content", "UTF-8").alias("_text")), ticks)
-        report = files.groupBy("tick").agg(
-            F.count(F.lit(1)).alias("files"),
-            F.sum(_line_count("_text")).alias("lines"),
+        spark = batch.sparkSession
+        listed = _listed_names(spark, watch_dir)
+        try:
+            seen = spark.read.schema("file_name string, batch_id bigint").parquet(seen_dir).where(
+                F.col("batch_id") < batch_id
+            )
+        except Exception:
+            seen = spark.createDataFrame([], "file_name string, batch_id bigint")
+        listed_df = spark.createDataFrame([(n,) for n in listed], "file_name string")
+        new = listed_df.join(seen.select("file_name"), "file_name", "left_anti").withColumn(
+            "batch_id", F.lit(batch_id).cast("long")
+        )
+        new = new.persist()
+        write_partitions(new, seen_dir, "batch_id")
+        lines = batch.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
+        report = (
+            with_tick(new.select("file_name"), ticks)
+            .join(lines, "file_name", "left")
+            .groupBy("tick")
+            .agg(F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("lines"), F.lit(0)).cast("long").alias("lines"))
         )
         write_partitions(report.withColumn("batch_id", F.lit(batch_id).cast("long")), output_dir, "tick")
+        new.unpersist()
 
     return handle

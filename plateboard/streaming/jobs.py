@@ -17,7 +17,7 @@ from plateboard.functions.scoring import DEFAULT_LIMIT_PCT, DEFAULT_TOP_K
 from plateboard.sources.feed import read_manifest
 from plateboard.streaming import batches
 from plateboard.streaming.runner import BatchHandler, run_available, start
-from plateboard.streaming.source import feed_stream, file_stream
+from plateboard.streaming.source import feed_stream
 
 
 @dataclass(frozen=True)
@@ -67,11 +67,6 @@ def run_lines(spark: SparkSession, job: FeedJob, handler: BatchHandler) -> None:
     run_available(feed_stream(spark, job.watch_dir), handler, job.checkpoint)
 
 
-def run_files(spark: SparkSession, job: FeedJob, handler: BatchHandler) -> None:
-    """One bounded run of a file job (one row per file, empty files included)."""
-    run_available(file_stream(spark, job.watch_dir), handler, job.checkpoint)
-
-
 def start_leaderboard_service(
     spark: SparkSession, job: FeedJob, processing_time: str = "3 seconds",
     limit_pct: float = DEFAULT_LIMIT_PCT, k: int | None = DEFAULT_TOP_K,

@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 LINE_SCHEMA = StructType([StructField("value", StringType())])
 
 
+
 def qualified_root(spark: SparkSession, path: str) -> str:
     """The folder as Spark names its files: a fully qualified URI without a trailing slash."""
     jvm = spark.sparkContext._jvm
@@ -50,13 +51,3 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     lines = spark.read.schema(LINE_SCHEMA).option("recursiveFileLookup", "true").text(folder)
     return with_file_name(lines, qualified_root(spark, folder))
 
-
-def file_stream(spark: SparkSession, watch_dir: str) -> DataFrame:
-    """One row per file landing in ``watch_dir`` (empty files included): file_name, length, content.
-
-    Used where a batch must account for files that hold no lines; the line
-    jobs read :func:`feed_stream`, which splits large files across tasks.
-    """
-    files = spark.readStream.format("binaryFile").option("recursiveFileLookup", "true").load(watch_dir)
-    root = qualified_root(spark, watch_dir)
-    return files.select(relative_name(F.col("path"), root).alias("file_name"), "length", "content")
