@@ -89,6 +89,38 @@ def tick_leaderboards(
     return handle
 
 
+def batch_leaderboards(
+    output_dir: str,
+    quarantine_dir: str | None = None,
+    limit_pct: float = DEFAULT_LIMIT_PCT,
+    k: int | None = DEFAULT_TOP_K,
+    show: bool = True,
+) -> BatchHandler:
+    """Leaderboard of each micro-batch as a whole, whatever ticks its files belong to.
+
+    This is the scope of a wall-clock trigger: a batch holds what arrived in
+    its interval, and is judged on its own with a floored threshold.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_lines(batch)
+        if quarantine_dir:
+            parsed = parsed.persist()
+            bad = quarantine(parsed, ("file_name", "value")).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            write_partitions(bad, quarantine_dir, "batch_id")
+        reviews = valid_reviews(parsed).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        result = leaderboard(reviews, "cuisine", ("batch_id",), FLOOR, limit_pct, k)
+        if show:
+            result = result.persist()
+        write_partitions(result, output_dir, "batch_id")
+        if show:
+            result.orderBy("rank").show(DEFAULT_TOP_K, truncate=False)
+            result.unpersist()
+        parsed.unpersist()
+
+    return handle
+
+
 def tick_volume_ranks(manifest: DataFrame, output_dir: str) -> BatchHandler:
     """Every cuisine of each tick in the batch, ranked by its number of reviews."""
 

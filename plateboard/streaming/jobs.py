@@ -69,10 +69,14 @@ def run_lines(spark: SparkSession, job: FeedJob, handler: BatchHandler) -> None:
 
 def start_leaderboard_service(
     spark: SparkSession, job: FeedJob, processing_time: str = "3 seconds",
-    limit_pct: float = DEFAULT_LIMIT_PCT, k: int | None = DEFAULT_TOP_K,
+    limit_pct: float = DEFAULT_LIMIT_PCT, k: int | None = DEFAULT_TOP_K, show: bool = True,
 ):
-    """The per-batch leaderboard as a long-running query cut every ``processing_time``."""
-    handler = leaderboard_handler(spark, job, limit_pct, k)
+    """The per-batch leaderboard as a long-running query cut every ``processing_time``.
+
+    Each micro-batch holds what arrived during its interval and is ranked on
+    its own, keyed by ``batch_id``.
+    """
+    handler = batches.batch_leaderboards(job.output, job.quarantine, limit_pct, k, show)
     return start(feed_stream(spark, job.watch_dir), handler, job.checkpoint, processing_time)
 
 

@@ -10,14 +10,25 @@ LINE_SCHEMA = StructType([StructField("value", StringType())])
 
 
 
-def qualified_root(spark: SparkSession, path: str) -> str:
-    """The folder as Spark names its files: a fully qualified URI without a trailing slash."""
+def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def qualified_root(spark: SparkSession, path: str) -> str:
+    """The folder as Spark names its files: a fully qualified URI without a trailing slash."""
+    hpath, fs = _hadoop_path(spark, path)
     return str(fs.makeQualified(hpath).toString()).rstrip("/")
 
 
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create the watched folder if it does not exist yet, so a query can start before the first delivery."""
+    hpath, fs = _hadoop_path(spark, path)
+    if not fs.exists(hpath):
+        fs.mkdirs(hpath)
+
+
 def relative_name(file_path: Column, root_uri: str) -> Column:
     """A file's path inside the watched folder, decoded from the URI Spark reports."""
     prefix = root_uri + "/"
@@ -36,6 +47,7 @@ def feed_stream(spark: SparkSession, watch_dir: str, max_files_per_trigger: int
     The schema is declared, so no file is read to infer it.  Files already
     in the folder when the query first starts are read too.
     """
+    ensure_folder(spark, watch_dir)
     reader = spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
