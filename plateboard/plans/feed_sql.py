@@ -14,12 +14,14 @@ typed AS (
          CASE WHEN json_valid(value) THEN json_type(value, '$.points') END AS pt,
          CASE WHEN json_valid(value) THEN value ->> '$.cuisine' END AS cv,
          CASE WHEN json_valid(value) THEN value ->> '$.evaluation' END AS ev,
-         CASE WHEN json_valid(value) THEN value ->> '$.points' END AS pv
+         CASE WHEN json_valid(value) THEN value ->> '$.points' END AS pv,
+         CASE WHEN json_valid(value) AND json_type(value, '$.posted_at') = 'VARCHAR'
+              THEN value ->> '$.posted_at' END AS posted_text
   FROM review_lines
 ),
 valid AS (
   SELECT file_name, line_no, value,
-         cv AS cuisine, ev AS evaluation, CAST(pv AS BIGINT) AS points
+         cv AS cuisine, ev AS evaluation, CAST(pv AS BIGINT) AS points, posted_text
   FROM (
     SELECT *, coalesce(t = 'OBJECT' AND ct IN ('VARCHAR', 'NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
                        AND et IN ('VARCHAR', 'NULL') AND pt IN ('BIGINT', 'UBIGINT')
@@ -30,7 +32,7 @@ valid AS (
 ),
 reviews AS (
   SELECT v.file_name, v.line_no, f.tick::BIGINT AS tick, v.cuisine, v.evaluation, v.points,
-         coalesce(v.evaluation = 'Negative', false) AS neg
+         coalesce(v.evaluation = 'Negative', false) AS neg, v.posted_text
   FROM valid v JOIN feed_files f USING (file_name)
 )"""
 
@@ -46,6 +48,9 @@ tick_totals AS (
 
 _WITH_TICKS = f"WITH {_VALID}, {_TICK_SUMMARY}"
 
+# The CTEs ``typed``, ``valid`` and ``reviews`` (valid lines with their tick and a negative flag).
+VALID_REVIEWS_CTE = _VALID
+
 
 def _ranked(scope: str, summary: str, k: int | None, limit: int = 10) -> str:
     cut = f"WHERE rank <= {k}" if k is not None else ""

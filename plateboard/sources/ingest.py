@@ -72,12 +72,14 @@ def _reason() -> Column:
     )
 
 
-def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
+def parse_lines(lines: DataFrame, value: str = "value", extra_text: tuple[str, ...] = ()) -> DataFrame:
     """Every input row, plus ``cuisine``, ``evaluation``, ``points`` and ``reason``.
 
     ``reason`` is null for a valid line; the three review fields are null for
     an invalid one.  No row is added or removed, so the valid and invalid
-    lines together are exactly the input.
+    lines together are exactly the input.  ``extra_text`` names further
+    top-level fields to return as text when they hold a JSON string (null
+    otherwise); they do not affect validity.
     """
     base = lines.columns
     staged = (
@@ -94,6 +96,11 @@ def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
         F.when(ok, F.expr("variant_get(_v, '$.cuisine', 'string')")).alias("cuisine"),
         F.when(ok, F.expr("variant_get(_v, '$.evaluation', 'string')")).alias("evaluation"),
         F.when(ok, F.expr("variant_get(_v, '$.points', 'bigint')")).alias("points"),
+        *[
+            F.when(ok & (F.expr(f"schema_of_variant(variant_get(_v, '$.{f}'))") == "STRING"),
+                   F.expr(f"variant_get(_v, '$.{f}', 'string')")).alias(f)
+            for f in extra_text
+        ],
         "reason",
     )
 

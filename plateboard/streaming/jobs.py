@@ -95,6 +95,23 @@ def finish_windows(
     batches.finish_windows(spark, job.state, job.output, int(last), size, slide, limit_pct, k, fmt, show)
 
 
+def run_event_time(spark: SparkSession, job: FeedJob, delay: str = "30 minutes", window: str = "1 hour") -> None:
+    """One bounded run of the posting-time window aggregation; changed windows go to the job's output."""
+    from plateboard.streaming import event_time
+
+    aggs = event_time.window_aggregates(event_time.posted_reviews(feed_stream(spark, job.watch_dir)), delay, window)
+    q = (
+        aggs.writeStream.outputMode("update")
+        .foreachBatch(event_time.record_updates(job.output))
+        .option("checkpointLocation", job.checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise RuntimeError(f"feed query failed: {q.exception()}")
+
+
 def read_output(spark: SparkSession, job: FeedJob, fmt: str = "parquet", schema=None) -> DataFrame:
     """Everything a job wrote, with the partition column (tick or window_end) taken from the folder names."""
     if fmt == "json":
