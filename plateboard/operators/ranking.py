@@ -59,8 +59,12 @@ def rank_rows(
 
     With ``k`` Spark plans a per-partition group limit before the shuffle
     (``WindowGroupLimit``), so only the best ``k`` rows of each scope and
-    partition travel to the task that assigns the final ranks.
+    partition travel to the task that assigns the final ranks.  Without a
+    scope and without ``k`` every row is ranked by :func:`global_rank`, which
+    never gathers the rows in one task.
     """
+    if not scope and k is None:
+        return global_rank(df, order_columns(key, order))
     w = Window.orderBy(*order_columns(key, order))
     if scope:
         w = Window.partitionBy(*scope).orderBy(*order_columns(key, order))
@@ -68,3 +72,29 @@ def rank_rows(
     if k is not None:
         ranked = ranked.where(F.col("rank") <= F.lit(int(k)))
     return ranked
+
+
+_ROW_BITS = 33
+
+
+def global_rank(df: DataFrame, order: list[Column]) -> DataFrame:
+    """Rank every row of ``df`` (1, 2, 3 ... in ``order``) without a single-task sort.
+
+    The rows are range-partitioned and sorted by ``order``; each row gets
+    its partition index and position from ``monotonically_increasing_id``,
+    and the sorted rows are checkpointed so those ids stay fixed.  A row's
+    rank is the number of rows in earlier partitions plus its position.
+    The per-partition counts are one row per partition, a bound that makes
+    their broadcast safe.
+    """
+    from plateboard.operators.storage import materialize
+
+    cols = df.columns
+    ordered = materialize(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    part = F.shiftright(F.col("_id"), _ROW_BITS)
+    counts = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    position = F.col("_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    ranked = ordered.join(F.broadcast(offsets), part == F.col("_part"))
+    return ranked.select(*cols, (F.col("_offset") + position + 1).cast("long").alias("rank"))

@@ -207,15 +207,26 @@ def leaderboard_from_lines(
 ) -> DataFrame:
     """Validate every line, quarantine the bad ones, rank the good ones.
 
-    The parsed feed is written once (valid and invalid lines apart), so the
-    lines are parsed a single time; the quarantine is read from that write
-    and the full ranked list is written as JSON lines beside it.  Returns the
-    ten best cuisines.
+    The lines are parsed once and written once, valid and invalid apart: a
+    valid line is stored as its three review fields only, an invalid one
+    with its raw text and reason, so the write is far smaller than the feed.
+    The quarantine and the reviews are read from that write, and the full
+    ranked list is written as JSON lines beside it.  Returns the ten best.
     """
     out = result_dir or fresh_dir(spark, "leaderboard_from_lines")
     parsed = parse_lines(_lines(spark, tables_dir))
-    status = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("invalid"))
-    parsed.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(f"{out}/parsed")
+    bad = F.col("reason").isNotNull()
+    compact = parsed.select(
+        "file_name",
+        "line_no",
+        "cuisine",
+        "evaluation",
+        "points",
+        "reason",
+        F.when(bad, F.col("value")).alias("value"),
+        F.when(bad, F.lit("invalid")).otherwise(F.lit("valid")).alias("status"),
+    )
+    compact.write.mode("overwrite").partitionBy("status").parquet(f"{out}/parsed")
     stored = spark.read.parquet(f"{out}/parsed")
     quarantine(stored.where(F.col("status") == "invalid")).write.mode("overwrite").parquet(f"{out}/quarantine")
     reviews = stored.where(F.col("status") == "valid").select("cuisine", "evaluation", "points")
