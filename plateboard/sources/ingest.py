@@ -91,8 +91,7 @@ def parse_lines(lines: DataFrame, value: str = "value", extra_text: tuple[str, .
         .withColumn("reason", _reason())
     )
     ok = F.col("reason").isNull()
-    return staged.select(
-        *base,
+    fields = [
         F.when(ok, F.expr("variant_get(_v, '$.cuisine', 'string')")).alias("cuisine"),
         F.when(ok, F.expr("variant_get(_v, '$.evaluation', 'string')")).alias("evaluation"),
         F.when(ok, F.expr("variant_get(_v, '$.points', 'bigint')")).alias("points"),
@@ -101,8 +100,14 @@ def parse_lines(lines: DataFrame, value: str = "value", extra_text: tuple[str, .
                    F.expr(f"variant_get(_v, '$.{f}', 'string')")).alias(f)
             for f in extra_text
         ],
-        "reason",
-    )
+        F.col("reason"),
+    ]
+    # The parsed fields leave through a one-row generator.  Catalyst pushes a
+    # later filter on ``reason`` through plain projections by inlining their
+    # expressions, which would parse each line again inside the filter; it
+    # cannot push a filter on generated columns below the generator, so every
+    # line is parsed exactly once whatever the caller filters on.
+    return staged.select(*base, F.inline(F.array(F.struct(*fields))))
 
 
 def valid_reviews(parsed: DataFrame) -> DataFrame:
