@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from plateboard.functions.scoring import DEFAULT_LIMIT_PCT, DEFAULT_TOP_K
-from plateboard.operators.leaderboard import RESULT_MEASURES, leaderboard, rank_summary
+from plateboard.operators.leaderboard import leaderboard, rank_summary
 from plateboard.operators.ranking import VOLUME_ORDER, rank_rows
 from plateboard.operators.summary import FLOOR, key_summary, resum
 from plateboard.operators.windows import window_ends
@@ -290,8 +290,6 @@ def finish_windows(
     emit_windows(spark, state_dir, output_dir, ends, size, slide, limit_pct, k, fmt, show)
 
 
-RESULT_COLUMNS = ("cuisine", *RESULT_MEASURES)
-
 
 def _listed_names(spark: SparkSession, folder: str) -> list[str]:
     """Names (paths inside ``folder``) of every file below it, empty files included; listing only."""

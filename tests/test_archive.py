@@ -117,7 +117,7 @@ def test_empty_input_gives_no_rows(spark):
     assert out.columns == ["cuisine", "reviews", "neg_reviews", "net_points", "avg_points", "rank"]
 
 
-def test_reference_sample_summary(spark):
+def test_sample_summary_passes_the_limit(spark):
     # The summary (70 reviews, 4 negative, 434 net points) with threshold 6 passes at about 5.71 %.
     r = _reviews(spark, [("American ", "Positive", 7, 66), ("American ", "Negative", 7, 4)])
     row = leaderboard(r, limit_pct=10).collect()[0]
