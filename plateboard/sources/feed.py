@@ -16,8 +16,30 @@ from pyspark.sql import functions as F
 MANIFEST_BROADCAST_ROWS = 500_000
 
 
+# Inputs below this size are spread over every core before parsing; larger
+# ones already come in many splits and are parsed where they are read.
+SMALL_INPUT_BYTES = 256 * 1024 * 1024
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The feed lines, spread over all cores when the table is small.
+
+    Parsing JSON is CPU-bound.  A small table written as one row group is a
+    single split, so it would parse on one core; a round-robin repartition
+    costs little at that size.  A large table is never reshuffled.
+    """
+    lines = spark.read.parquet(path)
+    if stored_bytes(spark, path) < SMALL_INPUT_BYTES:
+        return lines.repartition(spark.sparkContext.defaultParallelism)
+    return lines
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path`` (a file system metadata call, no job)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
