@@ -24,7 +24,7 @@ from plateboard.sources.ingest import parse_lines, quarantine, valid_reviews
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-_STATE_DIR = re.compile(r"/tick=(-?\d+)/batch_id=(-?\d+)/")
+_TICK_DIR = re.compile(r"tick=(-?\d+)")
 
 # Per-tick summaries kept as window state, partitioned by tick and batch.
 STATE_SCHEMA = StructType(
@@ -192,7 +192,15 @@ def emit_windows(
         return
     lo = max(min(ends) - size + 1, 0)
     hi = max(ends)
-    stored = spark.read.schema(STATE_SCHEMA).parquet(state_dir).where(F.col("tick").between(lo, hi))
+    present = [t for t in _stored_ticks(spark, state_dir) if lo <= t <= hi]
+    if not present:
+        return
+    # Read only the tick folders the windows need, not the whole state.
+    stored = (
+        spark.read.schema(STATE_SCHEMA)
+        .option("basePath", state_dir)
+        .parquet(*[f"{state_dir}/tick={t}" for t in present])
+    )
     wanted = F.array(*[F.lit(e).cast("long") for e in ends])
     exploded = stored.select(
         F.explode(F.array_intersect(window_ends(F.col("tick").cast("long"), size, slide, F.lit(hi).cast("long")), wanted)).alias(
@@ -240,34 +248,37 @@ def window_leaderboards(
             parsed = parsed.persist()
         reviews = _reviews_of_batch(parsed, ticks_of_files, quarantine_dir, batch_id)
         summary = key_summary(reviews, "cuisine", ("tick",)).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        summary = summary.persist()
         summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "tick", "batch_id"
         ).parquet(state_dir)
+        ticks = sorted(r["tick"] for r in summary.select("tick").distinct().collect())
+        summary.unpersist()
         parsed.unpersist()
-        stored = _stored_ticks(spark, state_dir)
-        ticks = sorted(t for t, b in stored if b == batch_id)
         if not ticks:
             return
-        earlier = [t for t, _ in stored if t < ticks[0]]
+        stored = _stored_ticks(spark, state_dir)
+        earlier = [t for t in stored if t < ticks[0]]
         previous = max(earlier) if earlier else -1
-        latest = max(t for t, _ in stored)
+        latest = max(stored)
         ends = _ends_to_emit(ticks, previous, latest, size, slide)
         emit_windows(spark, state_dir, output_dir, ends, size, slide, limit_pct, k, fmt, show)
 
     return handle
 
 
-def _stored_ticks(spark: SparkSession, state_dir: str) -> list[tuple[int, int]]:
-    """(tick, batch_id) of every summary in the state, read from the folder names; no job runs."""
-    try:
-        files = spark.read.schema(STATE_SCHEMA).parquet(state_dir).inputFiles()
-    except Exception:
+def _stored_ticks(spark: SparkSession, state_dir: str) -> list[int]:
+    """Ticks that have summaries in the state: the ``tick=N`` folder names, one directory listing."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(state_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
         return []
-    found = set()
-    for f in files:
-        m = _STATE_DIR.search(f)
-        if m:
-            found.add((int(m.group(1)), int(m.group(2))))
+    found = []
+    for status in fs.listStatus(root):
+        m = _TICK_DIR.fullmatch(status.getPath().getName())
+        if status.isDirectory() and m:
+            found.append(int(m.group(1)))
     return sorted(found)
 
 
@@ -284,7 +295,7 @@ def finish_windows(
     show: bool = True,
 ) -> None:
     """After the feed ends, rank the windows that close on ticks no file arrived in."""
-    stored = [t for t, _ in _stored_ticks(spark, state_dir) if t <= last_tick]
+    stored = [t for t in _stored_ticks(spark, state_dir) if t <= last_tick]
     previous = max(stored) if stored else -1
     ends = [e for e in range(previous + 1, last_tick + 1) if (e + 1) % slide == 0]
     emit_windows(spark, state_dir, output_dir, ends, size, slide, limit_pct, k, fmt, show)

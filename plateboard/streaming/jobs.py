@@ -62,6 +62,11 @@ def window_handler(
     )
 
 
+def start_lines(spark: SparkSession, job: FeedJob, handler: BatchHandler, processing_time: str = "0 seconds"):
+    """Start a line job that keeps running and picks up files as they land."""
+    return start(feed_stream(spark, job.watch_dir), handler, job.checkpoint, processing_time)
+
+
 def run_lines(spark: SparkSession, job: FeedJob, handler: BatchHandler) -> None:
     """One bounded run of a line job: every file now in the folder, then stop."""
     run_available(feed_stream(spark, job.watch_dir), handler, job.checkpoint)
