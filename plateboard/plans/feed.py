@@ -57,9 +57,54 @@ def _tick_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- ingest ------------------------------------------------------------------
 
 
-def json_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every valid feed line as a review (file, line, tick, cuisine, evaluation, points)."""
-    r = _reviews_with_tick(spark, tables_dir)
+REVIEW_SCHEMA = StructType(
+    [
+        StructField("file_name", StringType()),
+        StructField("line_no", LongType()),
+        StructField("cuisine", StringType()),
+        StructField("evaluation", StringType()),
+        StructField("points", LongType()),
+    ]
+)
+
+
+def store_parsed(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Parse every feed line once and write the result under ``out``; return (reviews, quarantine).
+
+    A valid line is stored as its review fields only, an invalid one with
+    its raw text and reason, so the write is far smaller than the feed.  Both
+    outputs are read back from the write with declared schemas: the lineage
+    is cut there, and the quarantine stays for inspection and replay.
+    """
+    parsed = parse_lines(_lines(spark, tables_dir))
+    bad = F.col("reason").isNotNull()
+    compact = parsed.select(
+        "file_name",
+        "line_no",
+        "cuisine",
+        "evaluation",
+        "points",
+        "reason",
+        F.when(bad, F.col("value")).alias("value"),
+        F.when(bad, F.lit("invalid")).otherwise(F.lit("valid")).alias("status"),
+    )
+    compact.write.mode("overwrite").partitionBy("status").parquet(f"{out}/parsed")
+    stored = spark.read.parquet(f"{out}/parsed")
+    reviews = stored.where(F.col("status") == "valid").select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in REVIEW_SCHEMA.fields]
+    )
+    bad_lines = quarantine(stored.where(F.col("status") == "invalid"))
+    return reviews, bad_lines
+
+
+def json_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Every valid feed line as a review (file, line, tick, cuisine, evaluation, points).
+
+    Invalid lines are kept in the quarantine under ``work_dir/parsed``.
+    """
+    out = work_dir or fresh_dir(spark, "json_ingest")
+    reviews, _ = store_parsed(spark, tables_dir, out)
+    r = feed_src.with_tick(reviews, feed_src.file_ticks(_manifest(spark, tables_dir)))
     return r.select("file_name", "line_no", "tick", "cuisine", "evaluation", "points")
 
 
@@ -214,22 +259,9 @@ def leaderboard_from_lines(
     ranked list is written as JSON lines beside it.  Returns the ten best.
     """
     out = result_dir or fresh_dir(spark, "leaderboard_from_lines")
-    parsed = parse_lines(_lines(spark, tables_dir))
-    bad = F.col("reason").isNotNull()
-    compact = parsed.select(
-        "file_name",
-        "line_no",
-        "cuisine",
-        "evaluation",
-        "points",
-        "reason",
-        F.when(bad, F.col("value")).alias("value"),
-        F.when(bad, F.lit("invalid")).otherwise(F.lit("valid")).alias("status"),
-    )
-    compact.write.mode("overwrite").partitionBy("status").parquet(f"{out}/parsed")
-    stored = spark.read.parquet(f"{out}/parsed")
-    quarantine(stored.where(F.col("status") == "invalid")).write.mode("overwrite").parquet(f"{out}/quarantine")
-    reviews = stored.where(F.col("status") == "valid").select("cuisine", "evaluation", "points")
+    reviews, bad_lines = store_parsed(spark, tables_dir, out)
+    bad_lines.write.mode("overwrite").parquet(f"{out}/quarantine")
+    reviews = reviews.select("cuisine", "evaluation", "points")
     ranked = leaderboard_op(reviews, "cuisine", (), EXACT, limit_pct, None)
     sinks.write_json_lines(ranked, f"{out}/result")
     result = sinks.read_json_lines(spark, f"{out}/result", LEADERBOARD_SCHEMA)

@@ -104,6 +104,5 @@ def test_every_row_is_valid_or_quarantined(odd_frame):
 def test_feed_lines_match_brute_force(spark, scale):
     from tests.conftest import data_dir
 
-    folder = f"{data_dir()}/{scale}" if scale != "odd" else f"{data_dir()}/odd"
-    lines = spark.read.parquet(f"{folder}/review_lines.parquet")
+    lines = spark.read.parquet(f"{data_dir()}/{scale}/review_lines.parquet")
     assert _compare(parse_lines(lines).collect()) == []
