@@ -111,3 +111,13 @@ def test_window_rules_on_hand_made_batches(spark, size, slide):
     for r in ranked:
         got.setdefault(r["window_end"], []).append((r["cuisine"], r["reviews"], r["neg_reviews"], r["net_points"], r["avg_points"]))
     assert got == EXPECTED[(size, slide)]
+
+
+def test_ingest_keeps_its_quarantine_beside_the_reviews(spark, tables_small, tmp_path):
+    work = str(tmp_path / "ingest")
+    good = feed.json_ingest(spark, tables_small, work)
+    kept_bad = spark.read.parquet(f"{work}/parsed").where(F.col("status") == "invalid")
+    listed_bad = feed.ingest_quarantine(spark, tables_small)
+    assert bag(kept_bad.select("file_name", "line_no", "value", "reason").collect()) == bag(listed_bad.collect())
+    lines = spark.read.parquet(f"{tables_small}/review_lines.parquet").count()
+    assert good.count() + kept_bad.count() == lines
