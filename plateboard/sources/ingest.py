@@ -85,9 +85,7 @@ def parse_lines(lines: DataFrame, value: str = "value", extra_text: tuple[str, .
     staged = (
         lines.withColumn("_t", F.btrim(F.col(value), F.lit(JSON_WHITESPACE)))
         .withColumn("_v", F.expr("try_parse_json(_t)"))
-        .withColumn("_ct", _field_type("cuisine"))
-        .withColumn("_et", _field_type("evaluation"))
-        .withColumn("_pt", _field_type("points"))
+        .withColumns({"_ct": _field_type("cuisine"), "_et": _field_type("evaluation"), "_pt": _field_type("points")})
         .withColumn("reason", _reason())
     )
     ok = F.col("reason").isNull()
