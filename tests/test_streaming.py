@@ -125,3 +125,19 @@ def test_read_folder_keeps_names_and_blank_lines(spark):
     open(os.path.join(root, "empty.jsonl"), "w").close()
     rows = sorted(tuple(r) for r in read_folder(spark, root).collect())
     assert rows == [("a b/x+y.jsonl", ""), ("a b/x+y.jsonl", "one"), ("a b/x+y.jsonl", "three")]
+
+
+def test_wall_clock_service_ranks_each_batch_as_a_whole(feed):
+    spark, landing, job = feed
+    for t in range(8):
+        _publish(landing, job.watch_dir, t)
+    query = jobs.start_leaderboard_service(spark, job, "1 second", limit_pct=20, show=False)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = [(r["cuisine"], r["reviews"], r["neg_reviews"], r["net_points"]) for r in jobs.read_output(spark, job).orderBy("rank").collect()]
+    # all eight ticks arrived before the first trigger, so one batch holds the 16 valid reviews
+    # of three cuisines: floored threshold 5; A (1 negative of 7) passes a 20 % limit,
+    # B (1 of 5, exactly 20 %) does not, C has 4 reviews
+    assert got == [("A", 7, 1, 26)]
