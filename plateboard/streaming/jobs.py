@@ -118,10 +118,31 @@ def run_event_time(spark: SparkSession, job: FeedJob, delay: str = "30 minutes",
 
 
 def read_output(spark: SparkSession, job: FeedJob, fmt: str = "parquet", schema=None) -> DataFrame:
-    """Everything a job wrote, with the partition column (tick or window_end) taken from the folder names."""
+    """Everything a job wrote, with the partition column (tick or window_end) taken from the folder names.
+
+    With a ``schema``, a job that wrote no rows yet reads as an empty table.
+    """
+    if schema is not None and not _has_files(spark, job.output):
+        return spark.createDataFrame([], schema)
     if fmt == "json":
         reader = spark.read.option("mode", "FAILFAST")
         if schema is not None:
             reader = reader.schema(schema)
         return reader.json(job.output)
-    return spark.read.parquet(job.output)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(job.output)
+
+
+def _has_files(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` exists and holds at least one data file (a metadata listing)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return False
+    files = fs.listFiles(path, True)
+    while files.hasNext():
+        name = files.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            return True
+    return False
