@@ -23,7 +23,7 @@ FIT_DOCUMENTS = 20_000
 KEPT_FEATURES, MIN_STRENGTH = 4_096, 20.0
 MIN_DOCUMENTS = 3
 STEM_LETTERS = 5
-STEPS, RATE, PENALTY = 400, 0.3, 1e-4
+STEPS, RATE, PENALTY = 1_500, 0.3, 2e-5
 WORD = re.compile(r"\w+")
 
 
@@ -37,7 +37,7 @@ def text_features(text: str) -> Counter:
     return words + stems
 
 
-HITS = pa.schema([("size", pa.int64()), ("columns", pa.list_(pa.int32())), ("counts", pa.list_(pa.int64()))])
+HITS = pa.schema([("columns", pa.list_(pa.int32())), ("counts", pa.list_(pa.int64()))])
 
 
 class OrdinalRegression:
@@ -92,8 +92,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> OrdinalRegression | None:
     """Fit on up to FIT_DOCUMENTS labelled documents, chosen by a hash of their ids.
 
     ``labels`` (``doc_id``, ``toxic``) tell toxic documents (1) from others (0).  Toxic ones are
-    graded by how much of their text consists of words that hardly occur elsewhere: 1 up
-    to the median share, 2 above it.  None if either class is missing.
+    graded by how often words occur in them that are rare elsewhere: 1 up to the median
+    number of times, 2 above it.  None if either class is missing.
     """
     chosen = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic").distinct()
     chosen = F.broadcast(chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(FIT_DOCUMENTS))
@@ -125,15 +125,15 @@ def fit(docs: DataFrame, labels: DataFrame) -> OrdinalRegression | None:
             found = []
             for features, counts in zip(batch.column("features").to_pylist(), batch.column("counts").to_pylist(), strict=True):
                 pairs = [(column[f], n) for f, n in zip(features, counts, strict=True) if f in column]
-                found.append({"size": sum(counts), "columns": [c for c, _ in pairs], "counts": [n for _, n in pairs]})
+                found.append({"columns": [c for c, _ in pairs], "counts": [n for _, n in pairs]})
             rows = pa.RecordBatch.from_pylist(found, HITS)
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), *rows.columns], ["toxic", *HITS.names])
 
-    found = sample.mapInArrow(hits, "toxic int, size long, columns array<int>, counts array<long>").toArrow().to_pylist()
+    found = sample.mapInArrow(hits, "toxic int, columns array<int>, counts array<long>").toArrow().to_pylist()
     toxic = np.array([r["toxic"] for r in found])
     telling = {i for i, r in enumerate(top) if r.toxic / sizes[1] > 20 * r.other / sizes[0]}
-    share = np.array([sum(n for c, n in zip(r["columns"], r["counts"], strict=True) if c in telling) / max(1, r["size"]) for r in found])
-    grades = toxic + (toxic * (share > np.median(share[toxic == 1]))).astype(int)
+    insults = np.array([sum(n for c, n in zip(r["columns"], r["counts"], strict=True) if c in telling) for r in found])
+    grades = toxic + (toxic * (insults > np.median(insults[toxic == 1]))).astype(int)
     return OrdinalRegression(list(column), [r["columns"] for r in found], [r["counts"] for r in found], grades)
 
 
