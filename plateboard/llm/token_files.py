@@ -8,9 +8,9 @@ through ``part`` and ``first_id`` and unpacking only the bytes that hold it.
 
 from __future__ import annotations
 
-import json
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +18,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from plateboard.llm.common import read_table, text_batches
 from plateboard.operators.storage import fresh_dir
 
 #: A block is closed once it holds this many ids.
 BLOCK_IDS = 65_536
-#: Distinct words whose ids a task remembers before it starts anew.
-WORDS_KEPT = 400_000
+#: Distinct pieces of text whose ids are remembered; beyond that, only those in use.
+PIECES_KEPT = 300_000
+#: Letters and digits with the space or apostrophe before them, other marks, or white space up to the last one before a word.
+PIECE = re.compile(r"'[^\W_]+| ?[^\W_]+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s+")
 
 BLOCKS = "part int, block int, first_id long, n_ids long, bits int, doc_ids array<long>, lengths array<long>, ids binary"
 
@@ -54,33 +57,43 @@ def unpack_ids(packed: bytes, bits: int, start: int, stop: int) -> np.ndarray:
 
 
 class TextEncoder:
-    """Encodes whole texts with a tokenizer file, remembering the ids of words already seen.
+    """Encodes whole texts with a tokenizer file, remembering the ids of pieces already seen.
 
-    Byte-level tokenizers never join a space and the word after it with what stands
-    before them, so such texts are cut before each space that a word follows, and each
-    distinct piece is encoded once.  Texts for other tokenizers are encoded whole.
+    Byte-level tokenizers first cut a text into words, runs of marks and white space, and
+    never join what they cut.  Such texts are cut at (some of) the same places, and each
+    distinct piece is encoded once.  Other texts are encoded whole.
     """
 
     def __init__(self, tokenizer_file: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        spec = json.loads(self.tokenizer.to_str())
-        split = spec.get("pre_tokenizer") or {}
-        by_word = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
-        plain = not any(" " in t["content"] or t["lstrip"] or t["rstrip"] for t in spec["added_tokens"])
-        self.cut = re.compile(r"(?= \S)").split if by_word and plain and not spec.get("normalizer") else lambda text: [text]
+        split = self.tokenizer.pre_tokenizer
+        self.by_piece = isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space and self.tokenizer.normalizer is None
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = re.compile("|".join([*added, "[\x1c-\x1f]"]))  # Python counts these four as white space, tokenizers do not
         self.known: dict[str, bytes] = {}
 
+    def cut(self, text: str) -> list[str]:
+        return PIECE.findall(text) if self.by_piece and not self.whole.search(text) else [text]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         cut = [self.cut(t) for t in texts]
-        if len(self.known) > WORDS_KEPT:
-            self.known = {}
-        new = list({piece for pieces in cut for piece in pieces if piece not in self.known})
-        for at in range(0, len(new), 20_000):
-            some = new[at : at + 20_000]
+        pieces = {piece for some in cut for piece in some}
+        if len(self.known) > PIECES_KEPT:
+            self.known = {p: self.known[p] for p in pieces if p in self.known}
+        new = [p for p in pieces if p not in self.known]
+        for at in range(0, len(new), 4_000):
+            some = new[at : at + 4_000]
             for piece, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
                 self.known[piece] = np.array(found.ids, dtype="<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+        return [b"".join(map(self.known.__getitem__, some)) for some in cut]
+
+
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer_file: str) -> TextEncoder:
+    """One encoder for all tasks of a Python worker."""
+    return TextEncoder(tokenizer_file)
 
 
 def write_token_file(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
@@ -95,7 +108,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_file: str, end_id: in
     ])
 
     def blocks(batches):
-        encoder, part, end = TextEncoder(tokenizer_file), TaskContext.get().partitionId(), np.uint32(end_id).tobytes()
+        encoder, part, end = text_encoder(tokenizer_file), TaskContext.get().partitionId(), np.uint32(end_id).tobytes()
         bits = bits_for(max(encoder.tokenizer.get_vocab_size(with_added_tokens=True), end_id + 1))
         doc_ids, ids, held, first, block = [], [], 0, 0, 0
 
