@@ -26,7 +26,7 @@ from plateboard.operators.storage import fresh_dir
 #: A block is closed once it holds this many ids.
 BLOCK_IDS = 65_536
 #: Distinct pieces of text whose ids are remembered; beyond that, only those in use.
-PIECES_KEPT = 300_000
+PIECES_KEPT = 800_000
 #: Letters and digits with the space or apostrophe before them, other marks, or white space up to the last one before a word.
 PIECE = re.compile(r"'[^\W_]+| ?[^\W_]+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s+")
 
