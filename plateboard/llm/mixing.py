@@ -152,7 +152,8 @@ def mixed_pieces(placed: DataFrame, plan: DataFrame) -> DataFrame:
     )
     begin, end = F.greatest(F.col("block") * size, "start"), F.least((F.col("block") + 1) * size, F.col("start") + F.col("size"))
     pieces = blocks.select("number", "block", "start", "size", "doc_id", "text_key", (begin - F.col("start")).alias("from_word"), (end - begin).alias("words"))
-    return drawn_blocks(plan).join(pieces, ["number", "block"])
+    # The draws come from a short list, so Spark would take them for small enough to broadcast.
+    return drawn_blocks(plan).hint("merge").join(pieces, ["number", "block"])
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
