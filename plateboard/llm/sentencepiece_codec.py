@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,8 @@ from plateboard.llm.common import read_table, schema_with, text_batches
 SPACE = "▁"
 #: Suffixes are sorted for at most about this many bytes of distinct words at a time.
 INDEX_BYTES = 400_000
-#: Distinct words whose ids a task remembers before it starts anew.
-WORDS_KEPT = 300_000
+#: Distinct words whose ids are remembered; beyond that, only those in use.
+WORDS_KEPT = 800_000
 
 
 class PieceCodec:
@@ -98,10 +99,11 @@ class PieceCodec:
     def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
         """Ids of each text, as the SentencePiece library gives them for a model without text normalisation."""
         cut = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        used = {w for words in cut for w in words}
         if len(self.known) > WORDS_KEPT:
-            self.known = {}
+            self.known = {w: self.known[w] for w in used if w in self.known}
         some, size = [], 0
-        for word in {w for words in cut for w in words if w not in self.known}:
+        for word in [w for w in used if w not in self.known]:
             some.append(word)
             size += len(word) + 1
             if size > INDEX_BYTES:
@@ -117,6 +119,12 @@ class PieceCodec:
         return joined.replace(SPACE, " ").removeprefix(" ")
 
 
+@lru_cache(maxsize=1)
+def piece_codec(model_file: str) -> PieceCodec:
+    """One codec for all tasks of a Python worker."""
+    return PieceCodec(model_file)
+
+
 #: A word with the spaces before it: what no piece goes beyond.
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 
@@ -129,7 +137,7 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     rest = [c for c in docs.columns if c not in ("text", "ids", "n_ids", "round_trip")]
 
     def rows(batches):
-        codec = PieceCodec(model_file)
+        codec = piece_codec(model_file)
         for some, texts in text_batches(batches):
             ids = codec.encode(texts)
             same = [codec.decode(i) == t for i, t in zip(ids, texts, strict=True)]
