@@ -10,36 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest manifest, in rows, that is shipped whole to every task instead of
-# being shuffled.  One manifest row is a file name, a tick and a few small
-# fields, so this bound keeps the broadcast well under a hundred megabytes.
-MANIFEST_BROADCAST_ROWS = 500_000
-
-
-# Inputs below this size are spread over every core before parsing; larger
-# ones already come in many splits and are parsed where they are read.
-SMALL_INPUT_BYTES = 256 * 1024 * 1024
-
-
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The feed lines, spread over all cores when the table is small.
-
-    Parsing JSON is CPU-bound.  A small table written as one row group is a
-    single split, so it would parse on one core; a round-robin repartition
-    costs little at that size.  A large table is never reshuffled.
-    """
-    lines = spark.read.parquet(path)
-    if stored_bytes(spark, path) < SMALL_INPUT_BYTES:
-        return lines.repartition(spark.sparkContext.defaultParallelism)
-    return lines
-
-
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes stored under ``path`` (a file system metadata call, no job)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hpath).getLength())
+    return spark.read.parquet(path)
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
@@ -47,16 +19,8 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 
 def file_ticks(manifest: DataFrame) -> DataFrame:
-    """``file_name -> tick`` for the join that places each line in its tick.
-
-    The manifest is broadcast only after its row count (a metadata read for
-    Parquet) proves it small; beyond the bound the join stays a shuffle join,
-    which adaptive execution still splits if one file is skewed.
-    """
-    ticks = manifest.select("file_name", F.col("tick").cast("long").alias("tick"))
-    if ticks.count() <= MANIFEST_BROADCAST_ROWS:
-        return F.broadcast(ticks)
-    return ticks
+    """``file_name -> tick`` for the join that places each line in its tick."""
+    return manifest.select("file_name", F.col("tick").cast("long").alias("tick"))
 
 
 def with_tick(lines: DataFrame, ticks: DataFrame) -> DataFrame:
@@ -64,6 +28,12 @@ def with_tick(lines: DataFrame, ticks: DataFrame) -> DataFrame:
     return lines.join(ticks, "file_name", "inner")
 
 
+def with_known_tick(lines: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Like :func:`with_tick`, but a line of an unlisted file fails the job, so that a stream batch is tried again."""
+    missing = F.raise_error(F.concat(F.lit("file not in the manifest: "), "file_name")).cast("long")
+    return lines.join(ticks, "file_name", "left").withColumn("tick", F.coalesce("tick", missing))
+
+
 def max_tick(manifest: DataFrame) -> DataFrame:
     """One row: the largest tick of the manifest (ticks run from 0 up to it)."""
     return manifest.agg(F.max(F.col("tick").cast("long")).alias("max_tick"))

@@ -124,11 +124,12 @@ def require_valid(parsed: DataFrame) -> DataFrame:
     The check sits in a filter whose value is used, so Catalyst cannot prune
     it away; the query fails on the first invalid line any task meets.
     """
+    line_no = F.col("line_no").cast("string") if "line_no" in parsed.columns else F.lit(None)
     msg = F.concat(
         F.lit("invalid feed line "),
         F.coalesce(F.col("file_name"), F.lit("?")),
         F.lit(":"),
-        F.coalesce(F.col("line_no").cast("string"), F.lit("?")),
+        F.coalesce(line_no, F.lit("?")),
         F.lit(" ("),
         F.col("reason"),
         F.lit(")"),

@@ -19,10 +19,12 @@ from plateboard.operators.leaderboard import leaderboard, rank_summary
 from plateboard.operators.ranking import VOLUME_ORDER, rank_rows
 from plateboard.operators.summary import FLOOR, key_summary, resum
 from plateboard.operators.windows import window_ends
-from plateboard.sources.feed import file_ticks, with_tick
+from plateboard.sources.feed import file_ticks, with_known_tick
 from plateboard.sources.ingest import parse_lines, quarantine, valid_reviews
 
 BatchHandler = Callable[[DataFrame, int], None]
+#: Reads the manifest; called in every batch, so files listed after the job started are known.
+Manifest = Callable[[], DataFrame]
 
 _TICK_DIR = re.compile(r"tick=(-?\d+)")
 
@@ -53,11 +55,28 @@ def _reviews_of_batch(parsed: DataFrame, ticks: DataFrame, quarantine_dir: str |
     if quarantine_dir:
         bad = quarantine(parsed, ("file_name", "value")).withColumn("batch_id", F.lit(batch_id).cast("long"))
         write_partitions(bad, quarantine_dir, "batch_id")
-    return with_tick(valid_reviews(parsed), ticks)
+    return with_known_tick(valid_reviews(parsed), ticks)
+
+
+def store_summary(reviews: DataFrame, state_dir: str, batch_id: int) -> list[int]:
+    """Keep the batch's summary of each tick in ``state_dir``, replacing that of an earlier try; returns its ticks."""
+    summary = key_summary(reviews, "cuisine", ("tick",)).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+    summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("tick", "batch_id").parquet(state_dir)
+    ticks = sorted(r["tick"] for r in summary.select("tick").distinct().collect())
+    summary.unpersist()
+    return ticks
+
+
+def stored_summaries(spark: SparkSession, state_dir: str, ticks: list[int]) -> DataFrame:
+    """The stored summaries of ``ticks`` from every batch; only their folders are read."""
+    if not ticks:
+        return spark.createDataFrame([], STATE_SCHEMA)
+    return spark.read.schema(STATE_SCHEMA).option("basePath", state_dir).parquet(*[f"{state_dir}/tick={t}" for t in ticks])
 
 
 def tick_leaderboards(
-    manifest: DataFrame,
+    manifest: Manifest,
+    state_dir: str,
     output_dir: str,
     quarantine_dir: str | None = None,
     limit_pct: float = DEFAULT_LIMIT_PCT,
@@ -65,24 +84,25 @@ def tick_leaderboards(
     fmt: str = "parquet",
     show: bool = True,
 ) -> BatchHandler:
-    """Leaderboard of each tick in the batch, judged on the batch alone (floored threshold).
+    """Leaderboard of each tick in the batch, over all that has arrived for the tick so far (floored threshold).
+
+    Summaries are kept per tick and batch in ``state_dir``, so a tick may arrive in any number of batches.
 
     ``k=None`` writes every qualified key of the tick instead of the first ``k``.
     """
 
-    ticks = file_ticks(manifest)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_lines(batch)
         if quarantine_dir:
             parsed = parsed.persist()
-        reviews = _reviews_of_batch(parsed, ticks, quarantine_dir, batch_id)
-        result = leaderboard(reviews, "cuisine", ("tick",), FLOOR, limit_pct, k)
+        ticks = store_summary(_reviews_of_batch(parsed, file_ticks(manifest()), quarantine_dir, batch_id), state_dir, batch_id)
+        summary = resum(stored_summaries(batch.sparkSession, state_dir, ticks), "cuisine", ("tick",))
+        result = rank_summary(summary, "cuisine", ("tick",), FLOOR, limit_pct, k)
         if show:
             result = result.persist()
         write_partitions(result, output_dir, "tick", fmt)
         if show:
-            result.orderBy("tick", "rank").show(DEFAULT_TOP_K, truncate=False)
+            result.where(F.col("rank") <= DEFAULT_TOP_K).orderBy("tick", "rank").show(DEFAULT_TOP_K * max(1, len(ticks)), truncate=False)
             result.unpersist()
         parsed.unpersist()
 
@@ -121,38 +141,33 @@ def batch_leaderboards(
     return handle
 
 
-def tick_volume_ranks(manifest: DataFrame, output_dir: str) -> BatchHandler:
-    """Every cuisine of each tick in the batch, ranked by its number of reviews."""
-
-    ticks = file_ticks(manifest)
+def tick_volume_ranks(manifest: Manifest, state_dir: str, output_dir: str) -> BatchHandler:
+    """Every cuisine of each tick in the batch, ranked by the number of reviews that have arrived for the tick."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        reviews = _reviews_of_batch(parse_lines(batch), ticks, None, batch_id)
-        ranked = rank_rows(key_summary(reviews, "cuisine", ("tick",)), "cuisine", ("tick",), VOLUME_ORDER)
-        write_partitions(ranked, output_dir, "tick")
+        ticks = store_summary(_reviews_of_batch(parse_lines(batch), file_ticks(manifest()), None, batch_id), state_dir, batch_id)
+        summary = resum(stored_summaries(batch.sparkSession, state_dir, ticks), "cuisine", ("tick",))
+        write_partitions(rank_rows(summary, "cuisine", ("tick",), VOLUME_ORDER), output_dir, "tick")
 
     return handle
 
 
-def tick_review_counts(manifest: DataFrame, output_dir: str) -> BatchHandler:
-    """Number of valid reviews of each tick in the batch."""
-
-    ticks = file_ticks(manifest)
+def tick_review_counts(manifest: Manifest, state_dir: str, output_dir: str) -> BatchHandler:
+    """Number of valid reviews that have arrived for each tick in the batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        reviews = _reviews_of_batch(parse_lines(batch), ticks, None, batch_id)
-        write_partitions(reviews.groupBy("tick").agg(F.count(F.lit(1)).alias("reviews")), output_dir, "tick")
+        ticks = store_summary(_reviews_of_batch(parse_lines(batch), file_ticks(manifest()), None, batch_id), state_dir, batch_id)
+        stored = stored_summaries(batch.sparkSession, state_dir, ticks)
+        write_partitions(stored.groupBy("tick").agg(F.sum("reviews").alias("reviews")), output_dir, "tick")
 
     return handle
 
 
-def lines_with_tick(manifest: DataFrame, output_dir: str) -> BatchHandler:
+def lines_with_tick(manifest: Manifest, output_dir: str) -> BatchHandler:
     """Every line read, with its file name and the tick of its file, kept per batch."""
 
-    ticks = file_ticks(manifest)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = with_tick(batch, ticks).select("file_name", "tick", "value")
+        rows = with_known_tick(batch, file_ticks(manifest())).select("file_name", "tick", "value")
         write_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), output_dir, "batch_id")
 
     return handle
@@ -220,7 +235,7 @@ def emit_windows(
 
 
 def window_leaderboards(
-    manifest: DataFrame,
+    manifest: Manifest,
     state_dir: str,
     output_dir: str,
     size: int = 4,
@@ -239,21 +254,12 @@ def window_leaderboards(
     A window closes when a batch reaches its last tick.
     """
 
-    ticks_of_files = file_ticks(manifest)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parsed = parse_lines(batch)
         if quarantine_dir:
             parsed = parsed.persist()
-        reviews = _reviews_of_batch(parsed, ticks_of_files, quarantine_dir, batch_id)
-        summary = key_summary(reviews, "cuisine", ("tick",)).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        summary = summary.persist()
-        summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "tick", "batch_id"
-        ).parquet(state_dir)
-        ticks = sorted(r["tick"] for r in summary.select("tick").distinct().collect())
-        summary.unpersist()
+        ticks = store_summary(_reviews_of_batch(parsed, file_ticks(manifest()), quarantine_dir, batch_id), state_dir, batch_id)
         parsed.unpersist()
         if not ticks:
             return
@@ -301,59 +307,18 @@ def finish_windows(
     emit_windows(spark, state_dir, output_dir, ends, size, slide, limit_pct, k, fmt, show)
 
 
-
-def _listed_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names (paths inside ``folder``) of every file below it, empty files included; listing only."""
-    from urllib.parse import unquote, urlparse
-
-    from plateboard.streaming.source import qualified_root
-
-    root = unquote(urlparse(qualified_root(spark, folder)).path).rstrip("/") + "/"
-    try:
-        uris = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).inputFiles()
-    except Exception:
-        return []
-    names = []
-    for u in uris:
-        p = unquote(urlparse(u).path)
-        if p.startswith(root):
-            names.append(p[len(root):])
-    return names
-
-
-def batch_contents(manifest: DataFrame, watch_dir: str, output_dir: str, seen_dir: str) -> BatchHandler:
-    """What each batch held: per tick, the files it brought (empty ones included) and their lines.
-
-    Spark's file scan skips empty files, so the files a batch brought are
-    found by listing the watched folder and setting aside the files that
-    earlier batches recorded in ``seen_dir``.  Line counts come from the
-    batch's rows.
-    """
-    ticks = file_ticks(manifest)
+def batch_lines(manifest: Manifest, output_dir: str) -> BatchHandler:
+    """How many lines each batch brought for each tick."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        listed = _listed_names(spark, watch_dir)
-        try:
-            seen = spark.read.schema("file_name string, batch_id bigint").parquet(seen_dir).where(
-                F.col("batch_id") < batch_id
-            )
-        except Exception:
-            seen = spark.createDataFrame([], "file_name string, batch_id bigint")
-        listed_df = spark.createDataFrame([(n,) for n in listed], "file_name string")
-        new = listed_df.join(seen.select("file_name"), "file_name", "left_anti").withColumn(
-            "batch_id", F.lit(batch_id).cast("long")
-        )
-        new = new.persist()
-        write_partitions(new, seen_dir, "batch_id")
-        lines = batch.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
-        report = (
-            with_tick(new.select("file_name"), ticks)
-            .join(lines, "file_name", "left")
-            .groupBy("tick")
-            .agg(F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("lines"), F.lit(0)).cast("long").alias("lines"))
-        )
-        write_partitions(report.withColumn("batch_id", F.lit(batch_id).cast("long")), output_dir, "tick")
-        new.unpersist()
+        lines = with_known_tick(batch, file_ticks(manifest())).groupBy("tick").agg(F.count(F.lit(1)).alias("lines"))
+        write_partitions(lines.withColumn("batch_id", F.lit(batch_id).cast("long")), output_dir, "batch_id")
 
     return handle
+
+
+def tick_contents(manifest: DataFrame, lines: DataFrame) -> DataFrame:
+    """Files (empty ones included, from the manifest) and lines of each tick, from what :func:`batch_lines` wrote."""
+    files = file_ticks(manifest).groupBy("tick").agg(F.count(F.lit(1)).alias("files"))
+    counted = lines.groupBy("tick").agg(F.sum("lines").alias("lines"))
+    return files.join(counted, "tick", "left").select("tick", "files", F.coalesce("lines", F.lit(0)).cast("long").alias("lines"))

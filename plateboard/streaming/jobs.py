@@ -9,6 +9,7 @@ state must survive together for a restart to resume where it stopped.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +51,7 @@ def leaderboard_handler(
     spark: SparkSession, job: FeedJob, limit_pct: float = DEFAULT_LIMIT_PCT, k: int | None = DEFAULT_TOP_K,
     fmt: str = "parquet", show: bool = True,
 ) -> BatchHandler:
-    return batches.tick_leaderboards(job.manifest(spark), job.output, job.quarantine, limit_pct, k, fmt, show)
+    return batches.tick_leaderboards(partial(job.manifest, spark), job.state, job.output, job.quarantine, limit_pct, k, fmt, show)
 
 
 def window_handler(
@@ -58,7 +59,7 @@ def window_handler(
     k: int | None = DEFAULT_TOP_K, fmt: str = "parquet", show: bool = True,
 ) -> BatchHandler:
     return batches.window_leaderboards(
-        job.manifest(spark), job.state, job.output, size, slide, job.quarantine, limit_pct, k, fmt, show
+        partial(job.manifest, spark), job.state, job.output, size, slide, job.quarantine, limit_pct, k, fmt, show
     )
 
 

@@ -4,11 +4,13 @@ import json
 import os
 import shutil
 import tempfile
+from functools import partial
 
 import pytest
 
 from plateboard.streaming import batches, jobs
-from plateboard.streaming.source import read_folder
+from plateboard.streaming.runner import run_available
+from plateboard.streaming.source import feed_stream, read_folder
 from tests.test_feed import BATCHES, EXPECTED
 
 
@@ -105,13 +107,33 @@ def test_replayed_batch_overwrites_its_output(feed):
     assert _by_scope(jobs.read_output(spark, job).collect(), "tick") == EXPECTED[(1, 1)]
 
 
+def test_ticks_split_over_batches_and_listed_late(feed):
+    """One file per batch, a tick in two batches, and files that the manifest lists only after the job was set up."""
+    spark, landing, job = feed
+    handler = jobs.leaderboard_handler(spark, job, show=False)
+    for t in range(8):
+        _publish(landing, job.watch_dir, t)
+    late = os.path.join(job.watch_dir, "in", "late.jsonl")
+    with open(late, "w", encoding="utf-8") as f:  # a made-up review for tick 0, in a file of its own
+        f.write(json.dumps({"cuisine": "Z", "evaluation": "Positive", "points": 9}) + "\n")
+    stream = lambda: feed_stream(spark, job.watch_dir, 1)
+    with pytest.raises(Exception, match="not in the manifest"):
+        run_available(stream(), handler, job.checkpoint)
+    spark.createDataFrame([("in/late.jsonl", 0)], "file_name string, tick bigint").write.mode("append").parquet(job.manifest_path)
+    run_available(stream(), handler, job.checkpoint)
+    totals = spark.read.parquet(job.state).groupBy("tick").agg({"reviews": "sum"}).collect()
+    got = _by_scope(jobs.read_output(spark, job).collect(), "tick")
+    assert dict(map(tuple, totals))[0] == 4
+    assert {t: rows for t, rows in got.items() if t} == {t: rows for t, rows in EXPECTED[(1, 1)].items() if t}
+
+
 def test_micro_batch_report_counts_empty_files(feed):
     spark, landing, job = feed
-    handler = batches.batch_contents(job.manifest(spark), job.watch_dir, job.output, job.state)
+    handler = batches.batch_lines(partial(job.manifest, spark), job.output)
     for t in range(8):
         _publish(landing, job.watch_dir, t)
         jobs.run_lines(spark, job, handler)
-    got = {r["tick"]: (r["files"], r["lines"]) for r in jobs.read_output(spark, job).collect()}
+    got = {r["tick"]: (r["files"], r["lines"]) for r in batches.tick_contents(job.manifest(spark), jobs.read_output(spark, job)).collect()}
     assert got[2] == (1, 0)
     assert got[0] == (1, 3)
     assert got[5] == (1, 2)
