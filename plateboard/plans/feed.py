@@ -89,7 +89,7 @@ def store_parsed(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFr
         F.when(bad, F.lit("invalid")).otherwise(F.lit("valid")).alias("status"),
     )
     compact.write.mode("overwrite").partitionBy("status").parquet(f"{out}/parsed")
-    stored = spark.read.parquet(f"{out}/parsed")
+    stored = spark.read.schema(compact.schema).parquet(f"{out}/parsed")
     reviews = stored.where(F.col("status") == "valid").select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in REVIEW_SCHEMA.fields]
     )
