@@ -1,10 +1,15 @@
-"""Command line: ``python -m plateboard leaderboard --input PATH --result DIR [--limit 10]``.
+"""Command line: ``python -m plateboard COMMAND --help``.
 
-Reads reviews (a Parquet table, or a folder of JSON-lines files with
-``--format jsonl``), writes the full ranked list of qualified cuisines to the
+``leaderboard`` reads reviews (a Parquet table, or a folder of JSON-lines files
+with ``--format jsonl``), writes the full ranked list of qualified cuisines to the
 result folder as JSON lines and prints the ten best rows.  With JSON-lines
 input, invalid lines are written to ``--quarantine`` (default: beside the
 result folder) instead of failing the run, unless ``--strict`` is given.
+
+``stream`` watches a folder of JSON-lines files and ranks every micro-batch, and
+``windows`` the last ``--size`` of them every ``--slide``.  With ``--manifest``, a
+table of file names and ticks, ticks take the place of micro-batches.  Both run until
+stopped, or with ``--once`` until all files in the folder are done.
 """
 
 from __future__ import annotations
@@ -18,6 +23,7 @@ from plateboard.operators import sinks
 from plateboard.operators.leaderboard import leaderboard
 from plateboard.operators.summary import EXACT, FLOOR
 from plateboard.sources.ingest import parse_lines, quarantine, require_valid, valid_reviews
+from plateboard.streaming import jobs
 from plateboard.streaming.source import read_folder
 
 
@@ -32,7 +38,21 @@ def _args(argv=None):
     lb.add_argument("--threshold", choices=(EXACT, FLOOR), default=EXACT)
     lb.add_argument("--quarantine", default=None)
     lb.add_argument("--strict", action="store_true", help="fail on the first invalid JSON line")
-    lb.add_argument("--checkpoint-dir", default=None, help="used only when spark.checkpoint.dir is unset")
+    lb.set_defaults(run=rank_reviews)
+    stream = sub.add_parser("stream", help="rank every micro-batch of a watched folder")
+    windows = sub.add_parser("windows", help="rank windows of micro-batches of a watched folder")
+    windows.add_argument("--size", type=int, default=4, help="micro-batches in a window")
+    windows.add_argument("--slide", type=int, default=4, help="micro-batches between the ends of two windows")
+    for live in (stream, windows):
+        live.add_argument("--watch", required=True, help="folder where the files land")
+        live.add_argument("--result", required=True, help="work folder: output, quarantine, state and checkpoint")
+        live.add_argument("--manifest", default=None)
+        live.add_argument("--interval", default="3 seconds", help="time between micro-batches")
+        live.add_argument("--limit", type=float, default=DEFAULT_LIMIT_PCT, help="negative-share limit in percent")
+        live.add_argument("--once", action="store_true")
+        live.set_defaults(run=rank_stream)
+    for command in (lb, stream, windows):
+        command.add_argument("--checkpoint-dir", default=None, help="used only when spark.checkpoint.dir is unset")
     return p.parse_args(argv)
 
 
@@ -43,6 +63,22 @@ def main(argv=None) -> None:
         ckpt = a.checkpoint_dir or a.result.rstrip("/") + "_checkpoints"
         spark.conf.set("spark.checkpoint.dir", ckpt)
         spark.sparkContext.setCheckpointDir(ckpt)
+    a.run(spark, a)
+
+
+def rank_stream(spark: SparkSession, a: argparse.Namespace) -> None:
+    job = jobs.FeedJob(a.watch, a.manifest, a.result.rstrip("/"))
+    if a.command == "windows":
+        handler = jobs.window_handler(spark, job, a.size, a.slide, a.limit)
+    else:
+        handler = jobs.leaderboard_handler(spark, job, a.limit)
+    if a.once:
+        jobs.run_lines(spark, job, handler)
+    else:
+        jobs.start_lines(spark, job, handler, a.interval).awaitTermination()
+
+
+def rank_reviews(spark: SparkSession, a: argparse.Namespace) -> None:
     if a.format == "parquet":
         reviews = spark.read.parquet(a.input).select("cuisine", "evaluation", "points")
     else:

@@ -1,27 +1 @@
 """Column expressions shared by every leaderboard job."""
-
-from plateboard.functions.scoring import (
-    DEFAULT_LIMIT_PCT,
-    DEFAULT_TOP_K,
-    NEGATIVE_LABEL,
-    average_points,
-    inverse_share,
-    is_negative,
-    negative_percentage,
-    rounded_percentage,
-    signed_points,
-    utc_date,
-)
-
-__all__ = [
-    "DEFAULT_LIMIT_PCT",
-    "DEFAULT_TOP_K",
-    "NEGATIVE_LABEL",
-    "average_points",
-    "inverse_share",
-    "is_negative",
-    "negative_percentage",
-    "rounded_percentage",
-    "signed_points",
-    "utc_date",
-]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from plateboard.functions.scoring import DEFAULT_LIMIT_PCT, DEFAULT_TOP_K
 from plateboard.operators.ranking import SCORE_ORDER, qualify, rank_rows, with_average
+from plateboard.operators.storage import materialize
 from plateboard.operators.summary import EXACT, attach_threshold, key_summary
 
 RESULT_MEASURES = ("reviews", "neg_reviews", "net_points", "avg_points", "rank")
@@ -42,6 +43,8 @@ def leaderboard(
 ) -> DataFrame:
     """Leaderboard of ``reviews`` (columns ``key``, ``evaluation``, ``points`` and the scope)."""
     summary = key_summary(reviews, key, scope)
+    if scope:  # without one, the threshold step stores it
+        summary = materialize(summary)
     return rank_summary(summary, key, scope, threshold, limit_pct, k)
 
 

@@ -57,8 +57,8 @@ def rank_rows(
 ) -> DataFrame:
     """Add a gap-free ``rank`` (bigint) within each scope, optionally keeping ``rank <= k``.
 
-    With ``k`` Spark plans a per-partition group limit before the shuffle
-    (``WindowGroupLimit``), so only the best ``k`` rows of each scope and
+    With ``k`` Spark plans a per-partition group limit before the shuffle by
+    scope (``WindowGroupLimit``), so only the best ``k`` rows of each scope and
     partition travel to the task that assigns the final ranks.  Without a
     scope and without ``k`` every row is ranked by :func:`global_rank`, which
     never gathers the rows in one task.

@@ -12,8 +12,10 @@ ratios are not additive: they are always derived from a finished summary.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plateboard.functions.scoring import is_negative, signed_points
@@ -85,33 +87,20 @@ def threshold_expr(mode: str = EXACT, total: str = "total_reviews", keys: str =
     raise ValueError(f"threshold mode must be {EXACT!r} or {FLOOR!r}, got {mode!r}")
 
 
-def mean_reviews_per_key(summary: DataFrame, scope: Sequence[str] = (), mode: str = EXACT) -> DataFrame:
-    """The support threshold of each scope (one row when there is no scope)."""
-    t = totals(summary, scope)
-    return t.select(*scope, threshold_expr(mode).alias("threshold"))
-
-
 def attach_threshold(summary: DataFrame, scope: Sequence[str] = (), mode: str = EXACT) -> DataFrame:
     """Give every summary row the threshold of its own scope.
 
     Without a scope the summary is first written to the checkpoint folder,
-    so the totals and the rows they filter share one scan of the input; the
-    totals are a single row, a size bound that makes the broadcast safe.  With a scope, the totals are computed by a window over
-    the scope: the summary is shuffled once by scope, and the same
-    partitioning then serves the ranking that follows, so the threshold costs
-    no extra exchange.  A scope holds one row per key, never raw reviews.
+    so the totals and the rows they filter share one scan of the input.  With
+    a scope, callers store a summary that is costly to compute twice.  The totals are one
+    row of a few numbers per scope (a batch, a window or a day), which bounds
+    the broadcast: a century of hourly windows takes under 100 MB.  The
+    summary itself is never gathered by scope, however many keys a scope has.
     """
     if not scope:
         summary = materialize(summary)
         t = totals(summary).select(threshold_expr(mode).alias("threshold"))
         return summary.crossJoin(F.broadcast(t))
-    w = Window.partitionBy(*scope)
-    total = F.sum("reviews").over(w)
-    keys = F.count(F.lit(1)).over(w)
-    if mode == EXACT:
-        thr = F.try_divide(total.cast("double"), keys.cast("double"))
-    elif mode == FLOOR:
-        thr = F.floor(total / keys).cast("long")
-    else:
-        raise ValueError(f"threshold mode must be {EXACT!r} or {FLOOR!r}, got {mode!r}")
-    return summary.withColumn("threshold", thr)
+    t = totals(summary, scope).select(*[F.col(c).alias(f"_{c}") for c in scope], threshold_expr(mode).alias("threshold"))
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in scope])
+    return summary.join(F.broadcast(t), same).drop(*[f"_{c}" for c in scope])

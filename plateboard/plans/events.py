@@ -54,6 +54,11 @@ def _reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return event_reviews(spark.read.parquet(table_path(tables_dir, "events")))
 
 
+def _batched_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stand-in reviews from batch 0 on; events without a date or from before it belong to no batch."""
+    return _reviews(spark, tables_dir).where(F.col("batch_id") >= 0)
+
+
 def events_leaderboard(spark: SparkSession, tables_dir: str, limit_pct: float = EVENTS_LIMIT_PCT) -> DataFrame:
     """Static leaderboard of the stand-in reviews."""
     return leaderboard_op(_reviews(spark, tables_dir), "cuisine", (), EXACT, limit_pct, DEFAULT_TOP_K)
@@ -61,12 +66,12 @@ def events_leaderboard(spark: SparkSession, tables_dir: str, limit_pct: float =
 
 def events_batch_leaderboard(spark: SparkSession, tables_dir: str, limit_pct: float = BATCH_LIMIT_PCT) -> DataFrame:
     """Per two-day batch leaderboard, floored per-batch threshold."""
-    r = _reviews(spark, tables_dir).where(F.col("batch_id").isNotNull())
+    r = _batched_reviews(spark, tables_dir)
     return leaderboard_op(r, "cuisine", ("batch_id",), FLOOR, limit_pct, DEFAULT_TOP_K)
 
 
 def _events_windows(spark: SparkSession, tables_dir: str, size: int, slide: int, limit_pct: float) -> DataFrame:
-    r = _reviews(spark, tables_dir).where(F.col("batch_id").isNotNull())
+    r = _batched_reviews(spark, tables_dir)
     per_batch = materialize(key_summary(r, "cuisine", ("batch_id",)))
     windows = window_summary(per_batch, "batch_id", size, slide, last_batch_of(per_batch, "batch_id"))
     return rank_summary(windows, "cuisine", ("window_end",), FLOOR, limit_pct, DEFAULT_TOP_K)

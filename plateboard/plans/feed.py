@@ -16,13 +16,13 @@ from plateboard.functions.scoring import DEFAULT_LIMIT_PCT, DEFAULT_TOP_K
 from plateboard.operators import sinks
 from plateboard.operators.leaderboard import leaderboard as leaderboard_op, rank_summary
 from plateboard.operators.ranking import VOLUME_ORDER, qualify, rank_rows, with_average
-from plateboard.operators.storage import fresh_dir
+from plateboard.operators.storage import fresh_dir, materialize
 from plateboard.operators.summary import EXACT, FLOOR, attach_threshold, key_summary, totals, threshold_expr
 from plateboard.operators.windows import window_summary
 from plateboard.plans.archive import LEADERBOARD_SCHEMA
 from plateboard.plans.tables import table_path
 from plateboard.sources import feed as feed_src
-from plateboard.sources.ingest import parse_lines, quarantine, require_valid, valid_reviews
+from plateboard.sources.ingest import parse_lines, quarantine, valid_reviews
 
 TICK = ("tick",)
 
@@ -54,6 +54,11 @@ def _tick_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return key_summary(_reviews_with_tick(spark, tables_dir), "cuisine", TICK)
 
 
+def _stored_tick_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The summary of each tick, checkpointed for plans that need it twice: the feed is parsed once."""
+    return materialize(_tick_summary(spark, tables_dir))
+
+
 # -- ingest ------------------------------------------------------------------
 
 
@@ -111,21 +116,20 @@ def json_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = Non
 def json_ingest_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed as reviews, or a failed job naming an invalid line.
 
-    Every line is checked before any row is returned: the check runs as its
-    own job and raises on the first invalid line it finds.
+    Every line is checked before any row is returned; the parsed feed is
+    written once, for the check and the result.
     """
-    parsed = parse_lines(_lines(spark, tables_dir))
-    assert_all_valid(parsed)
-    r = feed_src.with_tick(require_valid(parsed), feed_src.file_ticks(_manifest(spark, tables_dir)))
+    reviews, bad_lines = store_parsed(spark, tables_dir, fresh_dir(spark, "json_ingest_strict"))
+    assert_none(bad_lines)
+    r = feed_src.with_tick(reviews, feed_src.file_ticks(_manifest(spark, tables_dir)))
     return r.select("file_name", "line_no", "tick", "cuisine", "evaluation", "points")
 
 
-def assert_all_valid(parsed: DataFrame) -> None:
-    """Raise ``ValueError`` naming an invalid line, if the parsed feed has any."""
-    bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason").limit(1).collect()
+def assert_none(bad_lines: DataFrame) -> None:
+    """Raise ``ValueError`` naming one of the invalid lines, if there are any."""
+    bad = bad_lines.select("file_name", "line_no", "reason").first()
     if bad:
-        b = bad[0]
-        raise ValueError(f"invalid feed line {b['file_name']}:{b['line_no']} ({b['reason']})")
+        raise ValueError(f"invalid feed line {bad['file_name']}:{bad['line_no']} ({bad['reason']})")
 
 
 def ingest_quarantine(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
@@ -184,12 +188,12 @@ def batch_mean_reviews_per_key(spark: SparkSession, tables_dir: str) -> DataFram
 
 def batch_attach_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every per-tick cuisine summary with its own tick's floored threshold."""
-    return attach_threshold(_tick_summary(spark, tables_dir), TICK, FLOOR)
+    return attach_threshold(_stored_tick_summary(spark, tables_dir), TICK, FLOOR)
 
 
 def batch_qualified_keys(spark: SparkSession, tables_dir: str, limit_pct: float = DEFAULT_LIMIT_PCT) -> DataFrame:
     """Per tick, the qualified cuisines with their average points."""
-    q = qualify(attach_threshold(_tick_summary(spark, tables_dir), TICK, FLOOR), limit_pct)
+    q = qualify(attach_threshold(_stored_tick_summary(spark, tables_dir), TICK, FLOOR), limit_pct)
     return with_average(q).select("tick", "cuisine", "reviews", "neg_reviews", "net_points", "avg_points")
 
 
@@ -200,32 +204,32 @@ def batch_sort_by_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_sort_by_score(spark: SparkSession, tables_dir: str, limit_pct: float = DEFAULT_LIMIT_PCT) -> DataFrame:
     """Within each tick, all qualified cuisines ranked by average points."""
-    return rank_summary(_tick_summary(spark, tables_dir), "cuisine", TICK, FLOOR, limit_pct, None)
+    return rank_summary(_stored_tick_summary(spark, tables_dir), "cuisine", TICK, FLOOR, limit_pct, None)
 
 
 def batch_top_k(
     spark: SparkSession, tables_dir: str, k: int = DEFAULT_TOP_K, limit_pct: float = DEFAULT_LIMIT_PCT
 ) -> DataFrame:
     """The first ``k`` rows of each tick's score ranking."""
-    return rank_summary(_tick_summary(spark, tables_dir), "cuisine", TICK, FLOOR, limit_pct, k)
+    return rank_summary(_stored_tick_summary(spark, tables_dir), "cuisine", TICK, FLOOR, limit_pct, k)
 
 
 # -- windows of ticks ----------------------------------------------------------
 
 
-def _window_summary(spark: SparkSession, tables_dir: str, size: int, slide: int) -> DataFrame:
+def _window_summary(spark: SparkSession, tables_dir: str, summary: DataFrame, size: int, slide: int) -> DataFrame:
     last = feed_src.max_tick(_manifest(spark, tables_dir)).select(F.col("max_tick").alias("last"))
-    return window_summary(_tick_summary(spark, tables_dir), "tick", size, slide, last)
+    return window_summary(summary, "tick", size, slide, last)
 
 
 def tumbling_window(spark: SparkSession, tables_dir: str, size: int = 4) -> DataFrame:
     """Per-cuisine summaries over non-overlapping windows of ``size`` ticks."""
-    return _window_summary(spark, tables_dir, size, size)
+    return _window_summary(spark, tables_dir, _tick_summary(spark, tables_dir), size, size)
 
 
 def sliding_window(spark: SparkSession, tables_dir: str, size: int = 4, slide: int = 2) -> DataFrame:
     """Per-cuisine summaries over windows of ``size`` ticks starting every ``slide`` ticks."""
-    return _window_summary(spark, tables_dir, size, slide)
+    return _window_summary(spark, tables_dir, _tick_summary(spark, tables_dir), size, slide)
 
 
 def window_leaderboard_backfill(
@@ -237,7 +241,7 @@ def window_leaderboard_backfill(
     k: int = DEFAULT_TOP_K,
 ) -> DataFrame:
     """The windowed leaderboard of the whole feed history, as one batch job."""
-    windows = _window_summary(spark, tables_dir, size, slide)
+    windows = _window_summary(spark, tables_dir, _stored_tick_summary(spark, tables_dir), size, slide)
     return rank_summary(windows, "cuisine", ("window_end",), FLOOR, limit_pct, k)
 
 
@@ -255,12 +259,12 @@ def leaderboard_from_lines(
     The lines are parsed once and written once, valid and invalid apart: a
     valid line is stored as its three review fields only, an invalid one
     with its raw text and reason, so the write is far smaller than the feed.
-    The quarantine and the reviews are read from that write, and the full
-    ranked list is written as JSON lines beside it.  Returns the ten best.
+    The reviews are read from that write, where the invalid lines stay for
+    replay, and the full ranked list is written as JSON lines beside it.
+    Returns the ten best.
     """
     out = result_dir or fresh_dir(spark, "leaderboard_from_lines")
-    reviews, bad_lines = store_parsed(spark, tables_dir, out)
-    bad_lines.write.mode("overwrite").parquet(f"{out}/quarantine")
+    reviews, _ = store_parsed(spark, tables_dir, out)
     reviews = reviews.select("cuisine", "evaluation", "points")
     ranked = leaderboard_op(reviews, "cuisine", (), EXACT, limit_pct, None)
     sinks.write_json_lines(ranked, f"{out}/result")
@@ -273,11 +277,10 @@ def leaderboard_from_lines_strict(
 ) -> DataFrame:
     """The static leaderboard over raw lines, failing on the first invalid line.
 
-    Every line is validated before any result exists; on failure nothing is
+    Every line is validated before any result exists; on failure no result is
     written or returned.
     """
-    parsed = parse_lines(_lines(spark, tables_dir))
-    assert_all_valid(parsed)
-    reviews = require_valid(parsed).select("cuisine", "evaluation", "points")
+    reviews, bad_lines = store_parsed(spark, tables_dir, fresh_dir(spark, "leaderboard_from_lines_strict"))
+    assert_none(bad_lines)
     return leaderboard_op(reviews, "cuisine", (), EXACT, limit_pct, DEFAULT_TOP_K)
 

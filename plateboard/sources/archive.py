@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plateboard.operators.summary import scored
 
-REVIEW_COLUMNS = ("cuisine", "evaluation", "points")
-
 
 def read_reviews(spark: SparkSession, path: str) -> DataFrame:
     """Read the archive; later projections prune the scan to the columns used."""

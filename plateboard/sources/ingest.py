@@ -6,17 +6,15 @@ the keys ``cuisine`` (string, number or null; a number becomes its text),
 ``evaluation`` (string or null) and ``points`` (an integer within 64 bits,
 written without fraction or exponent).  Other keys are ignored.
 
-Everything runs inside the JVM:
-
-* ``try_parse_json`` parses the line into a VARIANT; it rejects single
-  quotes, truncation, NaN, leading zeros and control characters, and keeps
-  the JSON type of each value, which is how booleans, strings and fractions
-  are told apart from integer points.
-* Spark's JSON readers stop at the end of the first value and ignore what
-  follows.  Two cheap token scans close that gap: wrapped in ``[...]`` the
-  line must be an array of exactly one element (which rejects any trailing
-  text except a closing ``]``), and wrapped as the value of a one-key object
-  it must still be a one-key object (which rejects a trailing ``]``).
+Everything runs inside the JVM.  ``try_parse_json`` parses the line into a
+VARIANT; it rejects single quotes, truncation, NaN, leading zeros and control
+characters, and keeps the JSON type of each value, which is how booleans,
+strings and fractions are told apart from integer points.
+
+Spark's JSON readers stop at the end of the first value and ignore what
+follows.  So the line is parsed as the first element of an array that an end
+marker closes: if anything follows the object, the marker is not the second
+element.  Only a line that does not pass is parsed again, to name its fault.
 
 Invalid lines are not dropped silently: :func:`quarantine` lists them with
 a reason, and :func:`require_valid` fails the job on the first one.
@@ -44,25 +42,27 @@ BAD_POINTS = "points is not a 64-bit integer"
 
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _NUMBER_PATTERN = r"^(BIGINT|INT|SMALLINT|TINYINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
-
-REVIEW_FIELDS = ("cuisine", "evaluation", "points")
+#: A number given as the cuisine, as it is written in the line.
+_NUMBER_TEXT = r'"cuisine"[ \t\r\n]*:[ \t\r\n]*(-?[0-9][0-9.eE+-]*)'
+_END = "end of line"
 
 
 def _field_type(field: str) -> Column:
     """JSON type of a top-level field: null if the key is missing, VOID for JSON null."""
-    return F.expr(f"schema_of_variant(variant_get(_v, '$.{field}'))")
+    return F.expr(f"schema_of_variant(variant_get(_v, '$[0].{field}'))")
 
 
 def _reason() -> Column:
     t = F.col("_t")
-    one_element = F.coalesce(F.expr("json_array_length(concat('[', _t, ']'))"), F.lit(-1)) == 1
-    one_key = F.coalesce(F.expr("""size(json_object_keys(concat('{"k":', _t, '}')))"""), F.lit(-1)) == 1
+    closed = F.coalesce(F.expr("try_variant_get(_v, '$[1]', 'string')") == _END, F.lit(False))
+    # A line that holds the marker itself could close the array early; the marker then stands in it twice.
+    closed &= ~t.contains(_END) | F.expr("variant_get(_v, '$[2]') is null and json_array_length(concat('[', _t, ']')) = 1")
     ct, et, pt = F.col("_ct"), F.col("_et"), F.col("_pt")
     return (
         F.when(t == "", F.lit(BLANK))
-        .when(F.col("_v").isNull(), F.lit(NOT_JSON))
+        .when(~closed & F.expr("try_parse_json(_t)").isNull(), F.lit(NOT_JSON))
         .when(~t.startswith("{"), F.lit(NOT_OBJECT))
-        .when(~(one_element & one_key), F.lit(TRAILING))
+        .when(~closed, F.lit(TRAILING))
         .when(ct.isNull(), F.lit(MISSING_CUISINE))
         .when(et.isNull(), F.lit(MISSING_EVALUATION))
         .when(pt.isNull(), F.lit(MISSING_POINTS))
@@ -84,18 +84,22 @@ def parse_lines(lines: DataFrame, value: str = "value", extra_text: tuple[str, .
     base = lines.columns
     staged = (
         lines.withColumn("_t", F.btrim(F.col(value), F.lit(JSON_WHITESPACE)))
-        .withColumn("_v", F.expr("try_parse_json(_t)"))
+        .withColumn("_v", F.try_parse_json(F.concat(F.lit("["), "_t", F.lit(f',"{_END}"]'))))
         .withColumns({"_ct": _field_type("cuisine"), "_et": _field_type("evaluation"), "_pt": _field_type("points")})
         .withColumn("reason", _reason())
     )
     ok = F.col("reason").isNull()
+    # A number keeps the text it has in the line, unless other numbers bear the same name in nested objects.
+    written = F.array_distinct(F.regexp_extract_all("_t", F.lit(_NUMBER_TEXT), F.lit(1)))
+    cuisine = F.expr("variant_get(_v, '$[0].cuisine', 'string')")
     fields = [
-        F.when(ok, F.expr("variant_get(_v, '$.cuisine', 'string')")).alias("cuisine"),
-        F.when(ok, F.expr("variant_get(_v, '$.evaluation', 'string')")).alias("evaluation"),
-        F.when(ok, F.expr("variant_get(_v, '$.points', 'bigint')")).alias("points"),
+        F.when(ok & F.col("_ct").rlike(_NUMBER_PATTERN), F.when(F.size(written) == 1, written[0]).otherwise(cuisine))
+        .when(ok, cuisine).alias("cuisine"),
+        F.when(ok, F.expr("variant_get(_v, '$[0].evaluation', 'string')")).alias("evaluation"),
+        F.when(ok, F.expr("variant_get(_v, '$[0].points', 'bigint')")).alias("points"),
         *[
-            F.when(ok & (F.expr(f"schema_of_variant(variant_get(_v, '$.{f}'))") == "STRING"),
-                   F.expr(f"variant_get(_v, '$.{f}', 'string')")).alias(f)
+            F.when(ok & (F.expr(f"schema_of_variant(variant_get(_v, '$[0].{f}'))") == "STRING"),
+                   F.expr(f"variant_get(_v, '$[0].{f}', 'string')")).alias(f)
             for f in extra_text
         ],
         F.col("reason"),

@@ -3,11 +3,13 @@
 Every handler writes only into folders keyed by what the batch computed
 (``tick=N`` or ``window_end=N``), with dynamic partition overwrite, so a
 replayed batch replaces its own output and leaves other batches alone.
+
+Ticks come from a manifest that lists the files.  Without one, every
+micro-batch is a tick of its own, numbered by its batch id.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +23,12 @@ from plateboard.operators.summary import FLOOR, key_summary, resum
 from plateboard.operators.windows import window_ends
 from plateboard.sources.feed import file_ticks, with_known_tick
 from plateboard.sources.ingest import parse_lines, quarantine, valid_reviews
+from plateboard.streaming.source import folder_exists
 
 BatchHandler = Callable[[DataFrame, int], None]
 #: Reads the manifest; called in every batch, so files listed after the job started are known.
 Manifest = Callable[[], DataFrame]
 
-_TICK_DIR = re.compile(r"tick=(-?\d+)")
-
 # Per-tick summaries kept as window state, partitioned by tick and batch.
 STATE_SCHEMA = StructType(
     [
@@ -50,12 +51,33 @@ def write_partitions(df: DataFrame, path: str, by: str, fmt: str = "parquet") ->
         writer.parquet(path)
 
 
-def _reviews_of_batch(parsed: DataFrame, ticks: DataFrame, quarantine_dir: str | None, batch_id: int) -> DataFrame:
+def write_ranking(ranked: DataFrame, path: str, by: str, scopes: list[int], fmt: str, show: bool) -> None:
+    """Replace the rankings of ``scopes`` (values of ``by``) with those in ``ranked``, and print the best rows of each.
+
+    A scope without rows may have had some before more reviews arrived; those are emptied too.
+    """
+    ranked = ranked.persist()
+    write_partitions(ranked, path, by, fmt)
+    filled = {r[0] for r in ranked.select(by).distinct().collect()}
+    for scope in scopes:
+        folder = f"{path}/{by}={scope}"
+        if scope not in filled and folder_exists(ranked.sparkSession, folder):
+            ranked.drop(by).limit(0).write.mode("overwrite").format(fmt).save(folder)
+    if show:
+        best = ranked.where(F.col("rank") <= DEFAULT_TOP_K).orderBy(by, "rank")
+        best.show(DEFAULT_TOP_K * max(1, len(filled)), truncate=False)
+    ranked.unpersist()
+
+
+def _reviews_of_batch(parsed: DataFrame, manifest: Manifest | None, quarantine_dir: str | None, batch_id: int) -> DataFrame:
     """Valid reviews of a parsed batch in their ticks; invalid lines go to the quarantine."""
     if quarantine_dir:
         bad = quarantine(parsed, ("file_name", "value")).withColumn("batch_id", F.lit(batch_id).cast("long"))
         write_partitions(bad, quarantine_dir, "batch_id")
-    return with_known_tick(valid_reviews(parsed), ticks)
+    reviews = valid_reviews(parsed)
+    if manifest is None:
+        return reviews.withColumn("tick", F.lit(batch_id).cast("long"))
+    return with_known_tick(reviews, file_ticks(manifest()))
 
 
 def store_summary(reviews: DataFrame, state_dir: str, batch_id: int) -> list[int]:
@@ -75,7 +97,7 @@ def stored_summaries(spark: SparkSession, state_dir: str, ticks: list[int]) -> D
 
 
 def tick_leaderboards(
-    manifest: Manifest,
+    manifest: Manifest | None,
     state_dir: str,
     output_dir: str,
     quarantine_dir: str | None = None,
@@ -95,15 +117,9 @@ def tick_leaderboards(
         parsed = parse_lines(batch)
         if quarantine_dir:
             parsed = parsed.persist()
-        ticks = store_summary(_reviews_of_batch(parsed, file_ticks(manifest()), quarantine_dir, batch_id), state_dir, batch_id)
+        ticks = store_summary(_reviews_of_batch(parsed, manifest, quarantine_dir, batch_id), state_dir, batch_id)
         summary = resum(stored_summaries(batch.sparkSession, state_dir, ticks), "cuisine", ("tick",))
-        result = rank_summary(summary, "cuisine", ("tick",), FLOOR, limit_pct, k)
-        if show:
-            result = result.persist()
-        write_partitions(result, output_dir, "tick", fmt)
-        if show:
-            result.where(F.col("rank") <= DEFAULT_TOP_K).orderBy("tick", "rank").show(DEFAULT_TOP_K * max(1, len(ticks)), truncate=False)
-            result.unpersist()
+        write_ranking(rank_summary(summary, "cuisine", ("tick",), FLOOR, limit_pct, k), output_dir, "tick", ticks, fmt, show)
         parsed.unpersist()
 
     return handle
@@ -145,7 +161,7 @@ def tick_volume_ranks(manifest: Manifest, state_dir: str, output_dir: str) -> Ba
     """Every cuisine of each tick in the batch, ranked by the number of reviews that have arrived for the tick."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ticks = store_summary(_reviews_of_batch(parse_lines(batch), file_ticks(manifest()), None, batch_id), state_dir, batch_id)
+        ticks = store_summary(_reviews_of_batch(parse_lines(batch), manifest, None, batch_id), state_dir, batch_id)
         summary = resum(stored_summaries(batch.sparkSession, state_dir, ticks), "cuisine", ("tick",))
         write_partitions(rank_rows(summary, "cuisine", ("tick",), VOLUME_ORDER), output_dir, "tick")
 
@@ -156,7 +172,7 @@ def tick_review_counts(manifest: Manifest, state_dir: str, output_dir: str) -> B
     """Number of valid reviews that have arrived for each tick in the batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ticks = store_summary(_reviews_of_batch(parse_lines(batch), file_ticks(manifest()), None, batch_id), state_dir, batch_id)
+        ticks = store_summary(_reviews_of_batch(parse_lines(batch), manifest, None, batch_id), state_dir, batch_id)
         stored = stored_summaries(batch.sparkSession, state_dir, ticks)
         write_partitions(stored.groupBy("tick").agg(F.sum("reviews").alias("reviews")), output_dir, "tick")
 
@@ -176,21 +192,17 @@ def lines_with_tick(manifest: Manifest, output_dir: str) -> BatchHandler:
 # -- windows of ticks ------------------------------------------------------------
 
 
-def _ends_to_emit(ticks: list[int], previous: int, latest: int, size: int, slide: int) -> list[int]:
-    """Window ends a batch must (re)write: those closed since the previous tick, plus any
-    already-closed window holding a tick of this batch (a late file)."""
-    ends = set()
-    for e in range(max(previous + 1, 0), latest + 1):
-        if (e + 1) % slide == 0:
-            ends.add(e)
-    for t in ticks:
-        first = t + (slide - 1 - t) % slide
-        for e in range(first, min(t + size - 1, latest) + 1, slide):
-            ends.add(e)
-    return sorted(ends)
+def ends_to_rank(ticks: list[int], previous: int | None, latest: int, size: int, slide: int) -> list[int]:
+    """Ends of the closed windows that a batch with ``ticks`` changes or closes.
+
+    ``previous`` is the latest tick before the batch (None: the batch is the first), ``latest`` the latest with it.
+    """
+    closing = range(previous + 1, min(previous + size - 1, latest) + 1) if previous is not None else ()
+    holding = (e for t in ticks for e in range(t, min(t + size - 1, latest) + 1))
+    return sorted({e for e in (*closing, *holding) if (e + 1) % slide == 0})
 
 
-def emit_windows(
+def rank_windows(
     spark: SparkSession,
     state_dir: str,
     output_dir: str,
@@ -202,40 +214,29 @@ def emit_windows(
     fmt: str = "parquet",
     show: bool = True,
 ) -> None:
-    """Rank the windows ending at ``ends`` from the stored per-tick summaries and write them."""
-    if not ends:
-        return
-    lo = max(min(ends) - size + 1, 0)
-    hi = max(ends)
-    present = [t for t in _stored_ticks(spark, state_dir) if lo <= t <= hi]
+    """Rank the windows ending at ``ends`` from the stored summaries of their ticks and write them."""
+    held = sorted({t for e in ends for t in range(max(e - size + 1, 0), e + 1)})
+    present = [t for t in held if folder_exists(spark, f"{state_dir}/tick={t}")]
     if not present:
         return
-    # Read only the tick folders the windows need, not the whole state.
-    stored = (
-        spark.read.schema(STATE_SCHEMA)
-        .option("basePath", state_dir)
-        .parquet(*[f"{state_dir}/tick={t}" for t in present])
-    )
+    stored = stored_summaries(spark, state_dir, present)
+    containing = window_ends(F.col("tick").cast("long"), size, slide, F.lit(max(ends)).cast("long"))
     wanted = F.array(*[F.lit(e).cast("long") for e in ends])
     exploded = stored.select(
-        F.explode(F.array_intersect(window_ends(F.col("tick").cast("long"), size, slide, F.lit(hi).cast("long")), wanted)).alias(
-            "window_end"
-        ),
-        "cuisine",
-        "reviews",
-        "neg_reviews",
-        "net_points",
+        F.explode(F.array_intersect(containing, wanted)).alias("window_end"), "cuisine", "reviews", "neg_reviews", "net_points"
     )
     ranked = rank_summary(resum(exploded, "cuisine", ("window_end",)), "cuisine", ("window_end",), FLOOR, limit_pct, k)
-    ranked = ranked.persist()
-    write_partitions(ranked, output_dir, "window_end", fmt)
-    if show:
-        ranked.orderBy("window_end", "rank").show(DEFAULT_TOP_K * len(ends), truncate=False)
-    ranked.unpersist()
+    write_ranking(ranked, output_dir, "window_end", ends, fmt, show)
+
+
+def _latest_tick(spark: SparkSession, state_dir: str, batch_id: int) -> int | None:
+    """The latest tick that had arrived when batch ``batch_id`` was done; None before the first review."""
+    folder = f"{state_dir}_latest/batch_id={batch_id}"
+    return spark.read.schema("latest long").parquet(folder).first()[0] if batch_id >= 0 else None
 
 
 def window_leaderboards(
-    manifest: Manifest,
+    manifest: Manifest | None,
     state_dir: str,
     output_dir: str,
     size: int = 4,
@@ -251,7 +252,9 @@ def window_leaderboards(
     The state is the per-tick summaries in ``state_dir`` (one row per tick,
     batch and key), kept beside the checkpoint: a window reads only its
     ticks' summaries, and keys, thresholds and ranks are computed per window.
-    A window closes when a batch reaches its last tick.
+    A window closes when a batch reaches its last tick; a late file ranks the
+    closed windows that hold its tick again, and no others.  Each batch notes
+    the latest tick beside the state, where the next batch finds it.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -259,35 +262,21 @@ def window_leaderboards(
         parsed = parse_lines(batch)
         if quarantine_dir:
             parsed = parsed.persist()
-        ticks = store_summary(_reviews_of_batch(parsed, file_ticks(manifest()), quarantine_dir, batch_id), state_dir, batch_id)
+        ticks = store_summary(_reviews_of_batch(parsed, manifest, quarantine_dir, batch_id), state_dir, batch_id)
         parsed.unpersist()
-        if not ticks:
-            return
-        stored = _stored_ticks(spark, state_dir)
-        earlier = [t for t in stored if t < ticks[0]]
-        previous = max(earlier) if earlier else -1
-        latest = max(stored)
-        ends = _ends_to_emit(ticks, previous, latest, size, slide)
-        emit_windows(spark, state_dir, output_dir, ends, size, slide, limit_pct, k, fmt, show)
+        if manifest is None:
+            ticks = [batch_id]
+        previous = _latest_tick(spark, state_dir, batch_id - 1)
+        latest = max([*ticks, *([] if previous is None else [previous])], default=None)
+        if ticks:
+            ends = ends_to_rank(ticks, previous, latest, size, slide)
+            rank_windows(spark, state_dir, output_dir, ends, size, slide, limit_pct, k, fmt, show)
+        noted = spark.range(1).select(F.lit(latest).cast("long").alias("latest"))
+        noted.write.mode("overwrite").parquet(f"{state_dir}_latest/batch_id={batch_id}")
 
     return handle
 
 
-def _stored_ticks(spark: SparkSession, state_dir: str) -> list[int]:
-    """Ticks that have summaries in the state: the ``tick=N`` folder names, one directory listing."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(state_dir)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        m = _TICK_DIR.fullmatch(status.getPath().getName())
-        if status.isDirectory() and m:
-            found.append(int(m.group(1)))
-    return sorted(found)
-
-
 def finish_windows(
     spark: SparkSession,
     state_dir: str,
@@ -301,10 +290,12 @@ def finish_windows(
     show: bool = True,
 ) -> None:
     """After the feed ends, rank the windows that close on ticks no file arrived in."""
-    stored = [t for t in _stored_ticks(spark, state_dir) if t <= last_tick]
-    previous = max(stored) if stored else -1
-    ends = [e for e in range(previous + 1, last_tick + 1) if (e + 1) % slide == 0]
-    emit_windows(spark, state_dir, output_dir, ends, size, slide, limit_pct, k, fmt, show)
+    if not folder_exists(spark, f"{state_dir}_latest"):
+        return
+    latest = spark.read.schema("latest long").parquet(f"{state_dir}_latest").agg(F.max("latest")).first()[0]
+    if latest is not None:
+        ends = ends_to_rank([], latest, last_tick, size, slide)
+        rank_windows(spark, state_dir, output_dir, ends, size, slide, limit_pct, k, fmt, show)
 
 
 def batch_lines(manifest: Manifest, output_dir: str) -> BatchHandler:

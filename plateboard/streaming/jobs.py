@@ -1,8 +1,8 @@
 """The feed jobs as runnable streaming queries.
 
-A :class:`FeedJob` names the watched folder, the manifest and a work folder
-that holds the query's checkpoint, its window state, its output and its
-quarantine.  Keep the work folder on the shared file system: checkpoint and
+A :class:`FeedJob` names the watched folder, the manifest (None: each
+micro-batch is a tick of its own) and a work folder that holds the query's
+checkpoint, its window state, its output and its quarantine.  Keep the work folder on the shared file system: checkpoint and
 state must survive together for a restart to resume where it stopped.
 """
 
@@ -24,7 +24,7 @@ from plateboard.streaming.source import feed_stream
 @dataclass(frozen=True)
 class FeedJob:
     watch_dir: str
-    manifest_path: str
+    manifest_path: str | None
     work_dir: str
 
     @property
@@ -46,12 +46,15 @@ class FeedJob:
     def manifest(self, spark: SparkSession) -> DataFrame:
         return read_manifest(spark, self.manifest_path)
 
+    def manifest_reader(self, spark: SparkSession) -> batches.Manifest | None:
+        return partial(self.manifest, spark) if self.manifest_path else None
+
 
 def leaderboard_handler(
     spark: SparkSession, job: FeedJob, limit_pct: float = DEFAULT_LIMIT_PCT, k: int | None = DEFAULT_TOP_K,
     fmt: str = "parquet", show: bool = True,
 ) -> BatchHandler:
-    return batches.tick_leaderboards(partial(job.manifest, spark), job.state, job.output, job.quarantine, limit_pct, k, fmt, show)
+    return batches.tick_leaderboards(job.manifest_reader(spark), job.state, job.output, job.quarantine, limit_pct, k, fmt, show)
 
 
 def window_handler(
@@ -59,7 +62,7 @@ def window_handler(
     k: int | None = DEFAULT_TOP_K, fmt: str = "parquet", show: bool = True,
 ) -> BatchHandler:
     return batches.window_leaderboards(
-        partial(job.manifest, spark), job.state, job.output, size, slide, job.quarantine, limit_pct, k, fmt, show
+        job.manifest_reader(spark), job.state, job.output, size, slide, job.quarantine, limit_pct, k, fmt, show
     )
 
 
@@ -86,19 +89,31 @@ def start_leaderboard_service(
     return start(feed_stream(spark, job.watch_dir), handler, job.checkpoint, processing_time)
 
 
+def start_window_service(
+    spark: SparkSession, job: FeedJob, size: int = 4, slide: int = 4, processing_time: str = "3 seconds",
+    limit_pct: float = DEFAULT_LIMIT_PCT, k: int | None = DEFAULT_TOP_K, show: bool = True,
+):
+    """The windowed leaderboard as a long-running query cut every ``processing_time``.
+
+    With a manifest, windows count its ticks.  Without one they count the micro-batches
+    that brought files: each holds the last ``size`` of them, every ``slide`` of them.
+    """
+    return start_lines(spark, job, window_handler(spark, job, size, slide, limit_pct, k, show=show), processing_time)
+
+
 def finish_windows(
     spark: SparkSession, job: FeedJob, size: int = 4, slide: int = 4, limit_pct: float = DEFAULT_LIMIT_PCT,
     k: int | None = DEFAULT_TOP_K, fmt: str = "parquet", show: bool = True,
 ) -> None:
-    """Close the windows that end after the last tick that brought files, up to the manifest's last tick."""
-    last = job.manifest(spark).agg(F.max(F.col("tick").cast("long")).alias("m")).collect()[0]["m"]
-    if last is None:
-        return
-    try:
-        spark.read.parquet(job.state)
-    except Exception:
+    """Close the windows that end after the last tick that brought files, up to the manifest's last tick.
+
+    Without a manifest no tick is without files, so there is nothing to close.
+    """
+    if not job.manifest_path:
         return
-    batches.finish_windows(spark, job.state, job.output, int(last), size, slide, limit_pct, k, fmt, show)
+    last = job.manifest(spark).agg(F.max(F.col("tick").cast("long")).alias("m")).collect()[0]["m"]
+    if last is not None:
+        batches.finish_windows(spark, job.state, job.output, int(last), size, slide, limit_pct, k, fmt, show)
 
 
 def run_event_time(spark: SparkSession, job: FeedJob, delay: str = "30 minutes", window: str = "1 hour") -> None:

@@ -9,7 +9,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 LINE_SCHEMA = StructType([StructField("value", StringType())])
 
 
-
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -22,6 +21,11 @@ def qualified_root(spark: SparkSession, path: str) -> str:
     return str(fs.makeQualified(hpath).toString()).rstrip("/")
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _hadoop_path(spark, path)
+    return fs.exists(hpath)
+
+
 def ensure_folder(spark: SparkSession, path: str) -> None:
     """Create the watched folder if it does not exist yet, so a query can start before the first delivery."""
     hpath, fs = _hadoop_path(spark, path)

@@ -57,6 +57,28 @@ def test_strict_jobs_fail_on_bad_lines(spark, tables_small):
         feed.leaderboard_from_lines_strict(spark, tables_small)
 
 
+def _feed_of(spark, folder, lines):
+    """A feed with one made-up file that holds ``lines``."""
+    rows = [("a.jsonl", i, line) for i, line in enumerate(lines, 1)]
+    spark.createDataFrame(rows, "file_name string, line_no long, value string").write.parquet(f"{folder}/review_lines.parquet")
+    spark.createDataFrame([("a.jsonl", 0)], "file_name string, tick long").write.parquet(f"{folder}/feed_files.parquet")
+    return str(folder)
+
+
+def test_strict_jobs_equal_the_lenient_ones_on_a_clean_feed(spark, tmp_path):
+    clean = _feed_of(spark, tmp_path, ['{"cuisine": "A", "evaluation": "Positive", "points": 5}'] * 3)
+    assert feed.json_ingest_strict(spark, clean).count() == 3
+    assert bag(feed.json_ingest_strict(spark, clean).collect()) == bag(feed.json_ingest(spark, clean).collect())
+    board = feed.leaderboard_from_lines_strict(spark, clean).collect()
+    assert len(board) == 1 and bag(board) == bag(feed.leaderboard_from_lines(spark, clean).collect())
+
+
+def test_an_empty_feed_gives_empty_results(spark, tmp_path):
+    empty = _feed_of(spark, tmp_path, [])
+    for job in (feed.json_ingest, feed.json_ingest_strict, feed.leaderboard_from_lines, feed.leaderboard_from_lines_strict, feed.batch_top_k):
+        assert job(spark, empty).count() == 0, job.__name__
+
+
 def test_quarantine_and_ingest_partition_the_lines(spark, tables_small):
     bad = feed.ingest_quarantine(spark, tables_small)
     good = feed.json_ingest(spark, tables_small)
@@ -87,6 +109,12 @@ EXPECTED = {
         5: [("C", 2, 0, 14, 7.0), ("A", 3, 0, 18, 6.0)],
         7: [("A", 4, 0, 20, 5.0), ("C", 2, 0, 2, 1.0)],
     },
+    (2, 2): {
+        1: [("B", 4, 0, 18, 4.5)],
+        3: [("C", 2, 0, 14, 7.0)],
+        5: [("A", 3, 0, 18, 6.0)],
+        7: [("A", 1, 0, 2, 2.0), ("C", 2, 0, 2, 1.0)],
+    },
     (2, 3): {2: [("B", 3, 0, 9, 3.0)], 5: [("A", 3, 0, 18, 6.0)]},
     (1, 1): {
         0: [("B", 1, 0, 9, 9.0), ("A", 2, 0, 8, 4.0)],

@@ -9,6 +9,10 @@ from plateboard.sources.ingest import parse_lines, quarantine, valid_reviews
 INT64_MIN, INT64_MAX = -(2**63), 2**63 - 1
 
 
+class Fraction(str):
+    """A number with a fraction or exponent, kept as it is written."""
+
+
 def _reject_constant(name):
     raise ValueError(name)
 
@@ -19,7 +23,7 @@ def brute_force(line: str):
     if not text:
         return None
     try:
-        obj = json.loads(text, parse_constant=_reject_constant)
+        obj = json.loads(text, parse_constant=_reject_constant, parse_float=Fraction)
     except ValueError:
         return None
     if not isinstance(obj, dict) or not {"cuisine", "evaluation", "points"} <= obj.keys():
@@ -27,7 +31,7 @@ def brute_force(line: str):
     c, e, p = obj["cuisine"], obj["evaluation"], obj["points"]
     if isinstance(c, bool) or not (c is None or isinstance(c, (str, int))):
         return None
-    if e is not None and not isinstance(e, str):
+    if e is not None and (not isinstance(e, str) or isinstance(e, Fraction)):
         return None
     if isinstance(p, bool) or not isinstance(p, int) or not INT64_MIN <= p <= INT64_MAX:
         return None
@@ -40,6 +44,9 @@ ODD_LINES = [
     '  {"cuisine": "Thai", "evaluation": "Negative", "points": 7}\t',
     '{"cuisine": "Caf\\u00e9", "evaluation": null, "points": -3}',
     '{"cuisine": 7, "evaluation": "Positive", "points": 0}',
+    '{"cuisine": 7.50, "evaluation": "Positive", "points": 0}',
+    '{"cuisine" : 1e5, "evaluation": "Positive", "points": 0}',
+    '{"cuisine": 123456789012345678901234567890123456789012, "evaluation": "Positive", "points": 0}',
     '{"cuisine": null, "evaluation": "Positive", "points": 9223372036854775807}',
     '{"cuisine": "A", "evaluation": "Positive", "points": 9223372036854775808}',
     '{"cuisine": "A", "evaluation": "Positive", "points": 2.5}',
@@ -65,6 +72,11 @@ ODD_LINES = [
     '{"cuisine": "A", "evaluation": "x", "points": 01}',
     '{"cuisine": "A", "evaluation": "x", "points": 1, "n": NaN}',
     '{"cuisine": "A", "evaluation": "x", "points": 1, "src": {"x": [1, {"y": null}]}}',
+    '{"cuisine": "A", "evaluation": "x", "points": 1, "src": {"a": 1, "a": 2}, "points": 4}',
+    '{"cuisine": "end of line", "evaluation": "x", "points": 1}',
+    '{"cuisine": "A", "evaluation": "x", "points": 1}, "end of line"',
+    '{"cuisine": "A", "evaluation": "x", "points": 1}, "end of line"]',
+    '{"cuisine": "A", "evaluation": "x", "points": 1}, "end of line"] end',
     "",
     "   ",
     "null",

@@ -2,7 +2,9 @@
 
 import re
 
-from plateboard.plans import archive, feed
+import pytest
+
+from plateboard.plans import archive, events, feed
 
 
 def _plan(df, capsys) -> str:
@@ -26,9 +28,14 @@ def test_leaderboard_scans_the_archive_once_and_prunes_columns(spark, tables_sma
     assert schemas == ["struct<cuisine:string,evaluation:string,points:bigint>"]
 
 
-def test_per_tick_top_k_limits_before_the_shuffle(spark, tables_small, capsys):
-    plan = _plan(feed.batch_top_k(spark, tables_small), capsys)
-    assert "WindowGroupLimit" in plan
+@pytest.mark.parametrize("job", [feed.batch_top_k, events.events_batch_leaderboard, events.events_sliding_leaderboard])
+def test_top_k_of_a_scope_limits_before_the_shuffle_by_scope(spark, tables_small, job):
+    """Only the best rows of each scope may be gathered by scope; the plan is read from the result down."""
+    plan = job(spark, tables_small)._jdf.queryExecution().executedPlan().toString()
+    final, rest = plan.split("Exchange hashpartitioning(", 1)
+    assert "WindowGroupLimit" in final and "WindowGroupLimit" in rest.split("Exchange", 1)[0]
+    scope = rest.split(",", 1)[0]
+    assert f"Exchange hashpartitioning({scope}, 4)" not in rest.split("BroadcastExchange", 1)[0]
 
 
 def test_summary_aggregates_before_the_shuffle(spark, tables_small, capsys):

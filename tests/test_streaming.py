@@ -4,11 +4,12 @@ import json
 import os
 import shutil
 import tempfile
+from collections import Counter
 from functools import partial
 
 import pytest
 
-from plateboard.streaming import batches, jobs
+from plateboard.streaming import batches, event_time, jobs
 from plateboard.streaming.runner import run_available
 from plateboard.streaming.source import feed_stream, read_folder
 from tests.test_feed import BATCHES, EXPECTED
@@ -86,6 +87,63 @@ def test_windowed_leaderboard_with_restart(feed, size, slide):
     assert _by_scope(jobs.read_output(spark, job).collect(), "window_end") == EXPECTED[(size, slide)]
 
 
+def test_a_late_file_changes_only_the_windows_that_hold_its_tick(feed):
+    spark, landing, job = feed
+    handler = jobs.window_handler(spark, job, 2, 2, show=False)
+    for t in range(8):
+        _publish(landing, job.watch_dir, t)
+        jobs.run_lines(spark, job, handler)
+    written = lambda: {e: sorted(os.listdir(f"{job.output}/window_end={e}")) for e in (1, 3, 5, 7) if os.path.exists(f"{job.output}/window_end={e}")}
+    before, ranked = written(), _by_scope(jobs.read_output(spark, job).collect(), "window_end")
+    assert ranked == EXPECTED[(2, 2)]
+    end = min(ranked)
+    spark.createDataFrame([("late.jsonl", end)], "file_name string, tick bigint").write.mode("append").parquet(job.manifest_path)
+    # made-up late reviews: so many bad ones, of every ranked cuisine, that no cuisine of the window qualifies
+    with open(os.path.join(job.watch_dir, "late.jsonl"), "w", encoding="utf-8") as f:
+        for cuisine in "ABC":
+            f.write((json.dumps({"cuisine": cuisine, "evaluation": "Negative", "points": 1}) + "\n") * 50)
+
+    def crash_after_write(batch, batch_id):
+        handler(batch, batch_id)
+        raise RuntimeError("made-up failure after the batch wrote its output")
+
+    with pytest.raises(Exception, match="made-up failure"):
+        jobs.run_lines(spark, job, crash_after_write)
+    jobs.run_lines(spark, job, handler)
+    del ranked[end]
+    assert _by_scope(jobs.read_output(spark, job).collect(), "window_end") == ranked
+    after = written()
+    assert {e for e in before if before[e] != after[e]} == {end}
+
+
+def test_volume_ranks_and_review_counts_of_one_run_over_a_full_folder(feed):
+    spark, landing, job = feed
+    for t in range(8):
+        _publish(landing, job.watch_dir, t)
+    want = {}
+    for b, c, _, _, n in BATCHES:
+        want.setdefault(b, Counter())[c] += n
+    ranks, counts = (jobs.FeedJob(job.watch_dir, job.manifest_path, f"{job.work_dir}/{name}") for name in ("ranks", "counts"))
+    jobs.run_lines(spark, ranks, batches.tick_volume_ranks(ranks.manifest_reader(spark), ranks.state, ranks.output))
+    got = {(r["tick"], r["rank"]): (r["cuisine"], r["reviews"]) for r in jobs.read_output(spark, ranks).collect()}
+    assert got == {
+        (t, i): row for t, c in want.items() for i, row in enumerate(sorted(c.items(), key=lambda x: (-x[1], x[0] is not None, x[0])), 1)
+    }
+    jobs.run_lines(spark, counts, batches.tick_review_counts(counts.manifest_reader(spark), counts.state, counts.output))
+    assert {r["tick"]: r["reviews"] for r in jobs.read_output(spark, counts).collect()} == {t: sum(c.values()) for t, c in want.items()}
+
+
+@pytest.mark.parametrize("scope", ["tick", "window_end"])
+def test_exports_write_every_qualified_cuisine_as_json_lines(feed, scope):
+    spark, landing, job = feed
+    make = jobs.leaderboard_handler if scope == "tick" else jobs.window_handler
+    for t in range(8):
+        _publish(landing, job.watch_dir, t)
+    jobs.run_lines(spark, job, make(spark, job, k=None, fmt="json", show=False))
+    want = EXPECTED[(1, 1) if scope == "tick" else (4, 4)]
+    assert _by_scope(jobs.read_output(spark, job, "json").collect(), scope) == want
+
+
 def test_replayed_batch_overwrites_its_output(feed):
     spark, landing, job = feed
     handler = jobs.leaderboard_handler(spark, job, show=False)
@@ -163,3 +221,10 @@ def test_wall_clock_service_ranks_each_batch_as_a_whole(feed):
     # of three cuisines: floored threshold 5; A (1 negative of 7) passes a 20 % limit,
     # B (1 of 5, exactly 20 %) does not, C has 4 reviews
     assert got == [("A", 7, 1, 26)]
+
+
+def test_posting_times_must_be_possible_and_in_utc(spark):
+    times = ["2026-02-27T10:00:00Z", "2026-02-27T10:00:00+00:00", "2026-02-30T10:00:00Z", "2026-02-27T10:00:00+01:00", "soon", None]  # made up
+    lines = [("a", json.dumps({"cuisine": str(i), "evaluation": None, "points": 1, "posted_at": t})) for i, t in enumerate(times)]
+    got = event_time.posted_reviews(spark.createDataFrame(lines, "file_name string, value string")).collect()
+    assert sorted(r["cuisine"] for r in got) == ["0", "1"] and len({r["posted_at"] for r in got}) == 1
