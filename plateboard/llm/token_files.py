@@ -29,6 +29,7 @@ BLOCK_IDS = 65_536
 PIECES_KEPT = 800_000
 #: Letters and digits with the space or apostrophe before them, other marks, or white space up to the last one before a word.
 PIECE = re.compile(r"'[^\W_]+| ?[^\W_]+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s+")
+SPACED_WORD = re.compile(r" [^\W_]+")
 
 BLOCKS = "part int, block int, first_id long, n_ids long, bits int, doc_ids array<long>, lengths array<long>, ids binary"
 
@@ -72,10 +73,27 @@ class TextEncoder:
         added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = re.compile("|".join([*added, "[\x1c-\x1f]"]))  # Python counts these four as white space, tokenizers do not
         self.known: dict[str, bytes] = {}
+        # Byte-level tokens are written with one character for each byte they stand for.
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
     def cut(self, text: str) -> list[str]:
         return PIECE.findall(text) if self.by_piece and not self.whole.search(text) else [text]
 
+    def _learn_words(self, words: list[str]) -> None:
+        """Encode words with a space before each as one text, which the tokenizer cuts at those spaces.
+
+        The bytes that the tokens stand for tell where each word's ids end; if they don't, nothing is learnt.
+        """
+        ids = np.array(self.tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
+        ends = np.cumsum([len(w.encode()) for w in words])
+        reached = np.cumsum(self.token_bytes[ids])
+        stops = np.searchsorted(reached, ends) + 1
+        if stops[-1] == len(ids) and (reached[stops - 1] == ends).all():
+            packed, stops = ids.tobytes(), (4 * stops).tolist()
+            self.known.update(zip(words, (packed[a:b] for a, b in zip([0, *stops], stops, strict=False)), strict=True))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         cut = [self.cut(t) for t in texts]
@@ -83,8 +101,12 @@ class TextEncoder:
         if len(self.known) > PIECES_KEPT:
             self.known = {p: self.known[p] for p in pieces if p in self.known}
         new = [p for p in pieces if p not in self.known]
-        for at in range(0, len(new), 4_000):
-            some = new[at : at + 4_000]
+        words = [p for p in new if self.by_piece and SPACED_WORD.fullmatch(p)]
+        for at in range(0, len(words), 4_000):
+            self._learn_words(words[at : at + 4_000])
+        rest = [p for p in new if p not in self.known]
+        for at in range(0, len(rest), 4_000):
+            some = rest[at : at + 4_000]
             for piece, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
                 self.known[piece] = np.array(found.ids, dtype="<u4").tobytes()
         return [b"".join(map(self.known.__getitem__, some)) for some in cut]
