@@ -22,6 +22,7 @@ from plateboard.functions.scoring import (
     utc_date,
 )
 from plateboard.operators import approx, sinks
+from plateboard.operators.labels import label_variants
 from plateboard.operators.leaderboard import RESULT_MEASURES, leaderboard as leaderboard_op, limit_sweep, rank_summary
 from plateboard.operators.ranking import VOLUME_ORDER, few_negatives, qualify, rank_rows, supported
 from plateboard.operators.storage import fresh_dir, materialize
@@ -191,6 +192,11 @@ def approx_mean_reviews_per_key(spark: SparkSession, tables_dir: str) -> DataFra
     return approx.approx_threshold(_reviews(spark, tables_dir))
 
 
+def cuisine_label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cuisine labels that differ only by case, surrounding white space or Unicode form, with their reviews."""
+    return label_variants(_reviews(spark, tables_dir), "cuisine")
+
+
 def result_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Print the leaderboard's ten rows untruncated and return those rows."""
     return sinks.preview(leaderboard(spark, tables_dir), DEFAULT_TOP_K)

@@ -62,44 +62,22 @@ def _stored_tick_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- ingest ------------------------------------------------------------------
 
 
-REVIEW_SCHEMA = StructType(
-    [
-        StructField("file_name", StringType()),
-        StructField("line_no", LongType()),
-        StructField("cuisine", StringType()),
-        StructField("evaluation", StringType()),
-        StructField("points", LongType()),
-    ]
-)
-
-
-def store_parsed(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
-    """Parse every feed line once and write the result under ``out``; return (reviews, quarantine).
+def store_parsed(parsed: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Write parsed feed lines once under ``out``; return (reviews, quarantine).
 
     A valid line is stored as its review fields only, an invalid one with
     its raw text and reason, so the write is far smaller than the feed.  Both
     outputs are read back from the write with declared schemas: the lineage
     is cut there, and the quarantine stays for inspection and replay.
     """
-    parsed = parse_lines(_lines(spark, tables_dir))
     bad = F.col("reason").isNotNull()
-    compact = parsed.select(
-        "file_name",
-        "line_no",
-        "cuisine",
-        "evaluation",
-        "points",
-        "reason",
-        F.when(bad, F.col("value")).alias("value"),
-        F.when(bad, F.lit("invalid")).otherwise(F.lit("valid")).alias("status"),
+    compact = parsed.withColumn("value", F.when(bad, F.col("value"))).withColumn(
+        "status", F.when(bad, F.lit("invalid")).otherwise(F.lit("valid"))
     )
     compact.write.mode("overwrite").partitionBy("status").parquet(f"{out}/parsed")
-    stored = spark.read.schema(compact.schema).parquet(f"{out}/parsed")
-    reviews = stored.where(F.col("status") == "valid").select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in REVIEW_SCHEMA.fields]
-    )
-    bad_lines = quarantine(stored.where(F.col("status") == "invalid"))
-    return reviews, bad_lines
+    stored = parsed.sparkSession.read.schema(compact.schema).parquet(f"{out}/parsed")
+    reviews = stored.where(F.col("status") == "valid").drop("value", "reason", "status")
+    return reviews, quarantine(stored.where(F.col("status") == "invalid"))
 
 
 def json_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -108,7 +86,7 @@ def json_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = Non
     Invalid lines are kept in the quarantine under ``work_dir/parsed``.
     """
     out = work_dir or fresh_dir(spark, "json_ingest")
-    reviews, _ = store_parsed(spark, tables_dir, out)
+    reviews, _ = store_parsed(parse_lines(_lines(spark, tables_dir)), out)
     r = feed_src.with_tick(reviews, feed_src.file_ticks(_manifest(spark, tables_dir)))
     return r.select("file_name", "line_no", "tick", "cuisine", "evaluation", "points")
 
@@ -119,7 +97,7 @@ def json_ingest_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     Every line is checked before any row is returned; the parsed feed is
     written once, for the check and the result.
     """
-    reviews, bad_lines = store_parsed(spark, tables_dir, fresh_dir(spark, "json_ingest_strict"))
+    reviews, bad_lines = store_parsed(parse_lines(_lines(spark, tables_dir)), fresh_dir(spark, "json_ingest_strict"))
     assert_none(bad_lines)
     r = feed_src.with_tick(reviews, feed_src.file_ticks(_manifest(spark, tables_dir)))
     return r.select("file_name", "line_no", "tick", "cuisine", "evaluation", "points")
@@ -264,7 +242,7 @@ def leaderboard_from_lines(
     Returns the ten best.
     """
     out = result_dir or fresh_dir(spark, "leaderboard_from_lines")
-    reviews, _ = store_parsed(spark, tables_dir, out)
+    reviews, _ = store_parsed(parse_lines(_lines(spark, tables_dir)), out)
     reviews = reviews.select("cuisine", "evaluation", "points")
     ranked = leaderboard_op(reviews, "cuisine", (), EXACT, limit_pct, None)
     sinks.write_json_lines(ranked, f"{out}/result")
@@ -272,6 +250,18 @@ def leaderboard_from_lines(
     return result.where(F.col("rank") <= DEFAULT_TOP_K)
 
 
+def fractional_points_leaderboard(
+    spark: SparkSession, tables_dir: str, limit_pct: float = DEFAULT_LIMIT_PCT, work_dir: str | None = None
+) -> DataFrame:
+    """The static leaderboard over raw lines whose points may be any finite number, summed as doubles.
+
+    Invalid lines are kept in the quarantine under ``work_dir/parsed``.
+    """
+    parsed = parse_lines(_lines(spark, tables_dir), fractions=True)
+    reviews, _ = store_parsed(parsed, work_dir or fresh_dir(spark, "fractional_points_leaderboard"))
+    return leaderboard_op(reviews, "cuisine", (), EXACT, limit_pct, DEFAULT_TOP_K)
+
+
 def leaderboard_from_lines_strict(
     spark: SparkSession, tables_dir: str, limit_pct: float = DEFAULT_LIMIT_PCT
 ) -> DataFrame:
@@ -280,7 +270,7 @@ def leaderboard_from_lines_strict(
     Every line is validated before any result exists; on failure no result is
     written or returned.
     """
-    reviews, bad_lines = store_parsed(spark, tables_dir, fresh_dir(spark, "leaderboard_from_lines_strict"))
+    reviews, bad_lines = store_parsed(parse_lines(_lines(spark, tables_dir)), fresh_dir(spark, "leaderboard_from_lines_strict"))
     assert_none(bad_lines)
     return leaderboard_op(reviews, "cuisine", (), EXACT, limit_pct, DEFAULT_TOP_K)
 

@@ -4,8 +4,13 @@ DuckDB's JSON reader is strict (no single quotes, NaN, leading zeros or
 trailing text), so validity is stated with ``json_valid`` and ``json_type``.
 """
 
-# Valid lines as reviews, each in its file's tick.
-_VALID = """
+def valid_reviews_cte(reviews: str = "reviews", fractions: bool = False) -> str:
+    """The CTEs ``typed``, ``valid`` and ``reviews``: valid lines, the last with their tick and a negative flag.
+
+    With ``fractions``, points may be any number that is finite as a double.
+    """
+    points, kinds = ("DOUBLE", "'BIGINT', 'UBIGINT', 'DOUBLE'") if fractions else ("BIGINT", "'BIGINT', 'UBIGINT'")
+    return f"""
 typed AS (
   SELECT file_name, line_no, value,
          CASE WHEN json_valid(value) THEN json_type(value) END AS t,
@@ -21,21 +26,24 @@ typed AS (
 ),
 valid AS (
   SELECT file_name, line_no, value,
-         cv AS cuisine, ev AS evaluation, CAST(pv AS BIGINT) AS points, posted_text
+         cv AS cuisine, ev AS evaluation, CAST(pv AS {points}) AS points, posted_text
   FROM (
     SELECT *, coalesce(t = 'OBJECT' AND ct IN ('VARCHAR', 'NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
-                       AND et IN ('VARCHAR', 'NULL') AND pt IN ('BIGINT', 'UBIGINT')
-                       AND TRY_CAST(pv AS BIGINT) IS NOT NULL, false) AS ok
+                       AND et IN ('VARCHAR', 'NULL') AND pt IN ({kinds})
+                       AND isfinite(TRY_CAST(pv AS {points})::DOUBLE), false) AS ok
     FROM typed
   )
   WHERE ok
 ),
-reviews AS (
+{reviews} AS (
   SELECT v.file_name, v.line_no, f.tick::BIGINT AS tick, v.cuisine, v.evaluation, v.points,
          coalesce(v.evaluation = 'Negative', false) AS neg, v.posted_text
   FROM valid v JOIN feed_files f USING (file_name)
 )"""
 
+
+_VALID = valid_reviews_cte()
+
 _TICK_SUMMARY = """
 tick_summary AS (
   SELECT tick, cuisine, count(*)::BIGINT AS reviews, count_if(neg)::BIGINT AS neg_reviews,
@@ -48,10 +56,6 @@ tick_totals AS (
 
 _WITH_TICKS = f"WITH {_VALID}, {_TICK_SUMMARY}"
 
-# The CTEs ``typed``, ``valid`` and ``reviews`` (valid lines with their tick and a negative flag).
-VALID_REVIEWS_CTE = _VALID
-
-
 def _ranked(scope: str, summary: str, k: int | None, limit: int = 10) -> str:
     cut = f"WHERE rank <= {k}" if k is not None else ""
     return f"""
@@ -127,11 +131,13 @@ SLIDING_WINDOW = f"{_WITH_TICKS}, {window_summary_sql(4, 2)} SELECT * FROM windo
 
 WINDOW_LEADERBOARD_BACKFILL = window_leaderboard_sql(4, 4)
 
-LEADERBOARD_FROM_LINES = f"""WITH {_VALID},
+def _board(points: str) -> str:
+    """The static leaderboard over the CTE ``valid``, with net points of the type ``points``."""
+    return f"""
 summary AS (
   SELECT 0 AS scope, cuisine, count(*)::BIGINT AS reviews,
          count_if(coalesce(evaluation = 'Negative', false))::BIGINT AS neg_reviews,
-         sum(CASE WHEN coalesce(evaluation = 'Negative', false) THEN -points ELSE points END)::BIGINT AS net_points
+         sum(CASE WHEN coalesce(evaluation = 'Negative', false) THEN -points ELSE points END)::{points} AS net_points
   FROM valid GROUP BY cuisine
 ),
 thr AS (SELECT sum(reviews)::DOUBLE / count(*)::DOUBLE AS threshold FROM summary),
@@ -142,3 +148,8 @@ ranked AS (
   WHERE s.reviews >= thr.threshold AND s.neg_reviews::DOUBLE / s.reviews::DOUBLE * 100 < 10
 )
 SELECT * FROM ranked WHERE rank <= 10"""
+
+
+LEADERBOARD_FROM_LINES = f"WITH {_VALID}, {_board('BIGINT')}"
+
+FRACTIONAL_POINTS_LEADERBOARD = f"WITH {valid_reviews_cte(fractions=True)}, {_board('DOUBLE')}"

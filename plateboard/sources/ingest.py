@@ -39,12 +39,17 @@ MISSING_POINTS = "points missing"
 BAD_CUISINE = "cuisine is not a string, number or null"
 BAD_EVALUATION = "evaluation is not a string or null"
 BAD_POINTS = "points is not a 64-bit integer"
+NOT_FINITE = "points is not a finite number"
 
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _NUMBER_PATTERN = r"^(BIGINT|INT|SMALLINT|TINYINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 #: A number given as the cuisine, as it is written in the line.
 _NUMBER_TEXT = r'"cuisine"[ \t\r\n]*:[ \t\r\n]*(-?[0-9][0-9.eE+-]*)'
 _END = "end of line"
+# A time is taken when it is written as UTC, with 'Z' or '+00:00' at its end.
+ISO_UTC = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|\+00:00)$"
+#: JSON types, as Spark names them, of the fields that :func:`line_field` reads as each SQL type.
+_FIELD_TYPES = {"string": ("STRING",), "bigint": _INTEGER_TYPES, "array<string>": ("ARRAY<STRING>", "ARRAY<VOID>")}
 
 
 def _field_type(field: str) -> Column:
@@ -52,12 +57,33 @@ def _field_type(field: str) -> Column:
     return F.expr(f"schema_of_variant(variant_get(_v, '$[0].{field}'))")
 
 
-def _reason() -> Column:
+def line_field(path: str, sql_type: str = "string") -> Column:
+    """For the ``fields`` of :func:`parse_lines`: a field of the line, null where missing or not of ``sql_type``."""
+    typed = F.expr(f"schema_of_variant(variant_get(_v, '$[0].{path}'))").isin(*_FIELD_TYPES[sql_type])
+    return F.when(typed, F.expr(f"variant_get(_v, '$[0].{path}', '{sql_type}')"))
+
+
+def restaurant_id() -> Column:
+    """For the ``fields`` of :func:`parse_lines`: the id in the line's restaurant object."""
+    return line_field("restaurant.id", "bigint")
+
+
+def utc_time(text: Column) -> Column:
+    """The timestamp that ISO-8601 text in UTC stands for; null for other text and impossible times."""
+    return F.when(text.rlike(ISO_UTC), F.try_to_timestamp(F.regexp_replace(text, "Z$", "+00:00"))).cast("timestamp")
+
+
+def _reason(fractions: bool) -> Column:
     t = F.col("_t")
     closed = F.coalesce(F.expr("try_variant_get(_v, '$[1]', 'string')") == _END, F.lit(False))
     # A line that holds the marker itself could close the array early; the marker then stands in it twice.
     closed &= ~t.contains(_END) | F.expr("variant_get(_v, '$[2]') is null and json_array_length(concat('[', _t, ']')) = 1")
     ct, et, pt = F.col("_ct"), F.col("_et"), F.col("_pt")
+    if fractions:
+        finite = F.abs(F.expr("try_variant_get(_v, '$[0].points', 'double')")) < float("inf")
+        bad_points = F.when(~(pt.rlike(_NUMBER_PATTERN) & finite), F.lit(NOT_FINITE))
+    else:
+        bad_points = F.when(~pt.isin(*_INTEGER_TYPES), F.lit(BAD_POINTS))
     return (
         F.when(t == "", F.lit(BLANK))
         .when(~closed & F.expr("try_parse_json(_t)").isNull(), F.lit(NOT_JSON))
@@ -68,40 +94,41 @@ def _reason() -> Column:
         .when(pt.isNull(), F.lit(MISSING_POINTS))
         .when(~(ct.isin("STRING", "VOID") | ct.rlike(_NUMBER_PATTERN)), F.lit(BAD_CUISINE))
         .when(~et.isin("STRING", "VOID"), F.lit(BAD_EVALUATION))
-        .when(~pt.isin(*_INTEGER_TYPES), F.lit(BAD_POINTS))
+        .otherwise(bad_points)
     )
 
 
-def parse_lines(lines: DataFrame, value: str = "value", extra_text: tuple[str, ...] = ()) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, value: str = "value", fields: dict[str, Column] | None = None, required: tuple[str, ...] = (), fractions: bool = False
+) -> DataFrame:
     """Every input row, plus ``cuisine``, ``evaluation``, ``points`` and ``reason``.
 
     ``reason`` is null for a valid line; the three review fields are null for
     an invalid one.  No row is added or removed, so the valid and invalid
-    lines together are exactly the input.  ``extra_text`` names further
-    top-level fields to return as text when they hold a JSON string (null
-    otherwise); they do not affect validity.
+    lines together are exactly the input.  ``fields`` names further columns to
+    return, made with :func:`line_field`; a line without one of the
+    ``required`` ones is invalid.  With ``fractions``, points may be any finite
+    number and are returned as doubles.
     """
-    base = lines.columns
+    base, fields = lines.columns, fields or {}
+    missing = [F.when(F.col(f"_f_{name}").isNull(), F.lit(f"{name} missing or invalid")) for name in required]
     staged = (
         lines.withColumn("_t", F.btrim(F.col(value), F.lit(JSON_WHITESPACE)))
         .withColumn("_v", F.try_parse_json(F.concat(F.lit("["), "_t", F.lit(f',"{_END}"]'))))
         .withColumns({"_ct": _field_type("cuisine"), "_et": _field_type("evaluation"), "_pt": _field_type("points")})
-        .withColumn("reason", _reason())
+        .withColumns({f"_f_{name}": field for name, field in fields.items()})
+        .withColumn("reason", F.coalesce(_reason(fractions), *missing))
     )
     ok = F.col("reason").isNull()
     # A number keeps the text it has in the line, unless other numbers bear the same name in nested objects.
     written = F.array_distinct(F.regexp_extract_all("_t", F.lit(_NUMBER_TEXT), F.lit(1)))
     cuisine = F.expr("variant_get(_v, '$[0].cuisine', 'string')")
-    fields = [
+    found = [
         F.when(ok & F.col("_ct").rlike(_NUMBER_PATTERN), F.when(F.size(written) == 1, written[0]).otherwise(cuisine))
         .when(ok, cuisine).alias("cuisine"),
         F.when(ok, F.expr("variant_get(_v, '$[0].evaluation', 'string')")).alias("evaluation"),
-        F.when(ok, F.expr("variant_get(_v, '$[0].points', 'bigint')")).alias("points"),
-        *[
-            F.when(ok & (F.expr(f"schema_of_variant(variant_get(_v, '$[0].{f}'))") == "STRING"),
-                   F.expr(f"variant_get(_v, '$[0].{f}', 'string')")).alias(f)
-            for f in extra_text
-        ],
+        F.when(ok, F.expr(f"variant_get(_v, '$[0].points', '{'double' if fractions else 'bigint'}')")).alias("points"),
+        *[F.when(ok, F.col(f"_f_{name}")).alias(name) for name in fields],
         F.col("reason"),
     ]
     # The parsed fields leave through a one-row generator.  Catalyst pushes a
@@ -109,7 +136,7 @@ def parse_lines(lines: DataFrame, value: str = "value", extra_text: tuple[str, .
     # expressions, which would parse each line again inside the filter; it
     # cannot push a filter on generated columns below the generator, so every
     # line is parsed exactly once whatever the caller filters on.
-    return staged.select(*base, F.inline(F.array(F.struct(*fields))))
+    return staged.select(*base, F.inline(F.array(F.struct(*found))))
 
 
 def valid_reviews(parsed: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from plateboard.functions.scoring import DEFAULT_LIMIT_PCT, DEFAULT_TOP_K
 from plateboard.operators.leaderboard import leaderboard, rank_summary
@@ -22,24 +21,20 @@ from plateboard.operators.ranking import VOLUME_ORDER, rank_rows
 from plateboard.operators.summary import FLOOR, key_summary, resum
 from plateboard.operators.windows import window_ends
 from plateboard.sources.feed import file_ticks, with_known_tick
-from plateboard.sources.ingest import parse_lines, quarantine, valid_reviews
+from plateboard.sources.ingest import parse_lines, quarantine, restaurant_id, valid_reviews
 from plateboard.streaming.source import folder_exists
 
 BatchHandler = Callable[[DataFrame, int], None]
 #: Reads the manifest; called in every batch, so files listed after the job started are known.
 Manifest = Callable[[], DataFrame]
 
-# Per-tick summaries kept as window state, partitioned by tick and batch.
-STATE_SCHEMA = StructType(
-    [
-        StructField("cuisine", StringType()),
-        StructField("reviews", LongType()),
-        StructField("neg_reviews", LongType()),
-        StructField("net_points", LongType()),
-        StructField("tick", LongType()),
-        StructField("batch_id", LongType()),
-    ]
-)
+#: What the stream jobs may rank, with its type.
+KEYS = {"cuisine": "string", "restaurant_id": "bigint"}
+
+
+def parsed_lines(batch: DataFrame, key: str = "cuisine") -> DataFrame:
+    """The lines of a batch parsed into reviews; lines without a usable restaurant id are invalid where that is the key."""
+    return parse_lines(batch) if key == "cuisine" else parse_lines(batch, fields={key: restaurant_id()}, required=(key,))
 
 
 def write_partitions(df: DataFrame, path: str, by: str, fmt: str = "parquet") -> None:
@@ -69,7 +64,7 @@ def write_ranking(ranked: DataFrame, path: str, by: str, scopes: list[int], fmt:
     ranked.unpersist()
 
 
-def _reviews_of_batch(parsed: DataFrame, manifest: Manifest | None, quarantine_dir: str | None, batch_id: int) -> DataFrame:
+def reviews_of_batch(parsed: DataFrame, manifest: Manifest | None, quarantine_dir: str | None, batch_id: int) -> DataFrame:
     """Valid reviews of a parsed batch in their ticks; invalid lines go to the quarantine."""
     if quarantine_dir:
         bad = quarantine(parsed, ("file_name", "value")).withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -80,20 +75,21 @@ def _reviews_of_batch(parsed: DataFrame, manifest: Manifest | None, quarantine_d
     return with_known_tick(reviews, file_ticks(manifest()))
 
 
-def store_summary(reviews: DataFrame, state_dir: str, batch_id: int) -> list[int]:
+def store_summary(reviews: DataFrame, state_dir: str, batch_id: int, key: str = "cuisine") -> list[int]:
     """Keep the batch's summary of each tick in ``state_dir``, replacing that of an earlier try; returns its ticks."""
-    summary = key_summary(reviews, "cuisine", ("tick",)).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+    summary = key_summary(reviews, key, ("tick",)).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
     summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("tick", "batch_id").parquet(state_dir)
     ticks = sorted(r["tick"] for r in summary.select("tick").distinct().collect())
     summary.unpersist()
     return ticks
 
 
-def stored_summaries(spark: SparkSession, state_dir: str, ticks: list[int]) -> DataFrame:
+def stored_summaries(spark: SparkSession, state_dir: str, ticks: list[int], key: str = "cuisine") -> DataFrame:
     """The stored summaries of ``ticks`` from every batch; only their folders are read."""
+    schema = f"{key} {KEYS[key]}, reviews long, neg_reviews long, net_points long, tick long, batch_id long"
     if not ticks:
-        return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.schema(STATE_SCHEMA).option("basePath", state_dir).parquet(*[f"{state_dir}/tick={t}" for t in ticks])
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", state_dir).parquet(*[f"{state_dir}/tick={t}" for t in ticks])
 
 
 def tick_leaderboards(
@@ -117,7 +113,7 @@ def tick_leaderboards(
         parsed = parse_lines(batch)
         if quarantine_dir:
             parsed = parsed.persist()
-        ticks = store_summary(_reviews_of_batch(parsed, manifest, quarantine_dir, batch_id), state_dir, batch_id)
+        ticks = store_summary(reviews_of_batch(parsed, manifest, quarantine_dir, batch_id), state_dir, batch_id)
         summary = resum(stored_summaries(batch.sparkSession, state_dir, ticks), "cuisine", ("tick",))
         write_ranking(rank_summary(summary, "cuisine", ("tick",), FLOOR, limit_pct, k), output_dir, "tick", ticks, fmt, show)
         parsed.unpersist()
@@ -161,7 +157,7 @@ def tick_volume_ranks(manifest: Manifest, state_dir: str, output_dir: str) -> Ba
     """Every cuisine of each tick in the batch, ranked by the number of reviews that have arrived for the tick."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ticks = store_summary(_reviews_of_batch(parse_lines(batch), manifest, None, batch_id), state_dir, batch_id)
+        ticks = store_summary(reviews_of_batch(parse_lines(batch), manifest, None, batch_id), state_dir, batch_id)
         summary = resum(stored_summaries(batch.sparkSession, state_dir, ticks), "cuisine", ("tick",))
         write_partitions(rank_rows(summary, "cuisine", ("tick",), VOLUME_ORDER), output_dir, "tick")
 
@@ -172,7 +168,7 @@ def tick_review_counts(manifest: Manifest, state_dir: str, output_dir: str) -> B
     """Number of valid reviews that have arrived for each tick in the batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ticks = store_summary(_reviews_of_batch(parse_lines(batch), manifest, None, batch_id), state_dir, batch_id)
+        ticks = store_summary(reviews_of_batch(parse_lines(batch), manifest, None, batch_id), state_dir, batch_id)
         stored = stored_summaries(batch.sparkSession, state_dir, ticks)
         write_partitions(stored.groupBy("tick").agg(F.sum("reviews").alias("reviews")), output_dir, "tick")
 
@@ -213,28 +209,34 @@ def rank_windows(
     k: int | None = DEFAULT_TOP_K,
     fmt: str = "parquet",
     show: bool = True,
+    key: str = "cuisine",
 ) -> None:
     """Rank the windows ending at ``ends`` from the stored summaries of their ticks and write them."""
     held = sorted({t for e in ends for t in range(max(e - size + 1, 0), e + 1)})
     present = [t for t in held if folder_exists(spark, f"{state_dir}/tick={t}")]
     if not present:
         return
-    stored = stored_summaries(spark, state_dir, present)
+    stored = stored_summaries(spark, state_dir, present, key)
     containing = window_ends(F.col("tick").cast("long"), size, slide, F.lit(max(ends)).cast("long"))
     wanted = F.array(*[F.lit(e).cast("long") for e in ends])
     exploded = stored.select(
-        F.explode(F.array_intersect(containing, wanted)).alias("window_end"), "cuisine", "reviews", "neg_reviews", "net_points"
+        F.explode(F.array_intersect(containing, wanted)).alias("window_end"), key, "reviews", "neg_reviews", "net_points"
     )
-    ranked = rank_summary(resum(exploded, "cuisine", ("window_end",)), "cuisine", ("window_end",), FLOOR, limit_pct, k)
+    ranked = rank_summary(resum(exploded, key, ("window_end",)), key, ("window_end",), FLOOR, limit_pct, k)
     write_ranking(ranked, output_dir, "window_end", ends, fmt, show)
 
 
-def _latest_tick(spark: SparkSession, state_dir: str, batch_id: int) -> int | None:
+def latest_tick(spark: SparkSession, state_dir: str, batch_id: int) -> int | None:
     """The latest tick that had arrived when batch ``batch_id`` was done; None before the first review."""
     folder = f"{state_dir}_latest/batch_id={batch_id}"
     return spark.read.schema("latest long").parquet(folder).first()[0] if batch_id >= 0 else None
 
 
+def note_latest_tick(spark: SparkSession, state_dir: str, batch_id: int, latest: int | None) -> None:
+    noted = spark.range(1).select(F.lit(latest).cast("long").alias("latest"))
+    noted.write.mode("overwrite").parquet(f"{state_dir}_latest/batch_id={batch_id}")
+
+
 def window_leaderboards(
     manifest: Manifest | None,
     state_dir: str,
@@ -246,6 +248,7 @@ def window_leaderboards(
     k: int | None = DEFAULT_TOP_K,
     fmt: str = "parquet",
     show: bool = True,
+    key: str = "cuisine",
 ) -> BatchHandler:
     """Windowed leaderboard: keep each batch's per-tick summary, rank windows as they close.
 
@@ -259,20 +262,19 @@ def window_leaderboards(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = parse_lines(batch)
+        parsed = parsed_lines(batch, key)
         if quarantine_dir:
             parsed = parsed.persist()
-        ticks = store_summary(_reviews_of_batch(parsed, manifest, quarantine_dir, batch_id), state_dir, batch_id)
+        ticks = store_summary(reviews_of_batch(parsed, manifest, quarantine_dir, batch_id), state_dir, batch_id, key)
         parsed.unpersist()
         if manifest is None:
             ticks = [batch_id]
-        previous = _latest_tick(spark, state_dir, batch_id - 1)
+        previous = latest_tick(spark, state_dir, batch_id - 1)
         latest = max([*ticks, *([] if previous is None else [previous])], default=None)
         if ticks:
             ends = ends_to_rank(ticks, previous, latest, size, slide)
-            rank_windows(spark, state_dir, output_dir, ends, size, slide, limit_pct, k, fmt, show)
-        noted = spark.range(1).select(F.lit(latest).cast("long").alias("latest"))
-        noted.write.mode("overwrite").parquet(f"{state_dir}_latest/batch_id={batch_id}")
+            rank_windows(spark, state_dir, output_dir, ends, size, slide, limit_pct, k, fmt, show, key)
+        note_latest_tick(spark, state_dir, batch_id, latest)
 
     return handle
 
@@ -288,6 +290,7 @@ def finish_windows(
     k: int | None = DEFAULT_TOP_K,
     fmt: str = "parquet",
     show: bool = True,
+    key: str = "cuisine",
 ) -> None:
     """After the feed ends, rank the windows that close on ticks no file arrived in."""
     if not folder_exists(spark, f"{state_dir}_latest"):
@@ -295,7 +298,7 @@ def finish_windows(
     latest = spark.read.schema("latest long").parquet(f"{state_dir}_latest").agg(F.max("latest")).first()[0]
     if latest is not None:
         ends = ends_to_rank([], latest, last_tick, size, slide)
-        rank_windows(spark, state_dir, output_dir, ends, size, slide, limit_pct, k, fmt, show)
+        rank_windows(spark, state_dir, output_dir, ends, size, slide, limit_pct, k, fmt, show, key)
 
 
 def batch_lines(manifest: Manifest, output_dir: str) -> BatchHandler:

@@ -17,22 +17,18 @@ from pyspark.sql import functions as F
 from plateboard.functions.scoring import DEFAULT_LIMIT_PCT, DEFAULT_TOP_K, is_negative, signed_points
 from plateboard.operators.leaderboard import rank_summary
 from plateboard.operators.summary import FLOOR
-from plateboard.sources.ingest import parse_lines, valid_reviews
+from plateboard.sources.ingest import line_field, parse_lines, utc_time, valid_reviews
 from plateboard.streaming.batches import write_partitions
 from plateboard.streaming.runner import BatchHandler
 
-# A posting time is taken when it is written as UTC, with 'Z' or '+00:00' at its end.
-ISO_UTC = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|\+00:00)$"
 DEFAULT_DELAY = "30 minutes"
 DEFAULT_WINDOW = "1 hour"
 
 
 def posted_reviews(lines: DataFrame) -> DataFrame:
     """Valid reviews with a UTC posting time (``posted_at`` timestamp); others are skipped."""
-    parsed = valid_reviews(parse_lines(lines, extra_text=("posted_at",)))
-    text = F.col("posted_at")
-    ts = F.when(text.rlike(ISO_UTC), F.try_to_timestamp(F.regexp_replace(text, "Z$", "+00:00"))).cast("timestamp")
-    return parsed.withColumn("posted_at", ts).where(F.col("posted_at").isNotNull())
+    posted = {"posted_at": utc_time(line_field("posted_at"))}
+    return valid_reviews(parse_lines(lines, fields=posted)).where(F.col("posted_at").isNotNull())
 
 
 def window_aggregates(reviews: DataFrame, delay: str = DEFAULT_DELAY, window: str = DEFAULT_WINDOW) -> DataFrame:

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateboard.functions.scoring import DEFAULT_LIMIT_PCT, DEFAULT_TOP_K
-from plateboard.sources.feed import read_manifest
-from plateboard.streaming import batches
+from plateboard.sources.archive import read_reviews
+from plateboard.sources.feed import file_ticks, read_manifest, with_known_tick
+from plateboard.streaming import batches, running
 from plateboard.streaming.runner import BatchHandler, run_available, start
 from plateboard.streaming.source import feed_stream
 
@@ -59,13 +60,28 @@ def leaderboard_handler(
 
 def window_handler(
     spark: SparkSession, job: FeedJob, size: int = 4, slide: int = 4, limit_pct: float = DEFAULT_LIMIT_PCT,
-    k: int | None = DEFAULT_TOP_K, fmt: str = "parquet", show: bool = True,
+    k: int | None = DEFAULT_TOP_K, fmt: str = "parquet", show: bool = True, key: str = "cuisine",
 ) -> BatchHandler:
     return batches.window_leaderboards(
-        job.manifest_reader(spark), job.state, job.output, size, slide, job.quarantine, limit_pct, k, fmt, show
+        job.manifest_reader(spark), job.state, job.output, size, slide, job.quarantine, limit_pct, k, fmt, show, key
     )
 
 
+def running_handler(
+    spark: SparkSession, job: FeedJob, archive: str, limit_pct: float = DEFAULT_LIMIT_PCT, k: int | None = DEFAULT_TOP_K, show: bool = True,
+) -> BatchHandler:
+    """The all-time leaderboard: the reviews at ``archive`` and all that the feed has brought, ranked after every tick."""
+    board = running.RunningBoard(job.manifest_reader(spark), job.state, job.output, limit_pct, k, show)
+    return running.running_leaderboards(board, partial(read_reviews, spark, archive), job.quarantine)
+
+
+def finish_running(
+    spark: SparkSession, job: FeedJob, limit_pct: float = DEFAULT_LIMIT_PCT, k: int | None = DEFAULT_TOP_K, show: bool = True,
+) -> None:
+    """Write the boards of the last ticks if those brought no review."""
+    running.RunningBoard(job.manifest_reader(spark), job.state, job.output, limit_pct, k, show).finish(spark)
+
+
 def start_lines(spark: SparkSession, job: FeedJob, handler: BatchHandler, processing_time: str = "0 seconds"):
     """Start a line job that keeps running and picks up files as they land."""
     return start(feed_stream(spark, job.watch_dir), handler, job.checkpoint, processing_time)
@@ -103,7 +119,7 @@ def start_window_service(
 
 def finish_windows(
     spark: SparkSession, job: FeedJob, size: int = 4, slide: int = 4, limit_pct: float = DEFAULT_LIMIT_PCT,
-    k: int | None = DEFAULT_TOP_K, fmt: str = "parquet", show: bool = True,
+    k: int | None = DEFAULT_TOP_K, fmt: str = "parquet", show: bool = True, key: str = "cuisine",
 ) -> None:
     """Close the windows that end after the last tick that brought files, up to the manifest's last tick.
 
@@ -113,7 +129,7 @@ def finish_windows(
         return
     last = job.manifest(spark).agg(F.max(F.col("tick").cast("long")).alias("m")).collect()[0]["m"]
     if last is not None:
-        batches.finish_windows(spark, job.state, job.output, int(last), size, slide, limit_pct, k, fmt, show)
+        batches.finish_windows(spark, job.state, job.output, int(last), size, slide, limit_pct, k, fmt, show, key)
 
 
 def run_event_time(spark: SparkSession, job: FeedJob, delay: str = "30 minutes", window: str = "1 hour") -> None:
@@ -149,6 +165,18 @@ def read_output(spark: SparkSession, job: FeedJob, fmt: str = "parquet", schema=
     return reader.parquet(job.output)
 
 
+def quarantine_report(spark: SparkSession, job: FeedJob) -> DataFrame:
+    """Every invalid line that a job has met, to be mended and replayed: file_name, tick, value, reason.
+
+    Each batch keeps its own part of the quarantine, so a replayed batch lists its lines once.
+    Without a manifest, ``tick`` is the number of the micro-batch.
+    """
+    schema = "file_name string, value string, reason string, batch_id long"
+    bad = spark.read.schema(schema).parquet(job.quarantine) if _has_files(spark, job.quarantine) else spark.createDataFrame([], schema)
+    placed = with_known_tick(bad, file_ticks(job.manifest(spark))) if job.manifest_path else bad.withColumn("tick", F.col("batch_id"))
+    return placed.select("file_name", "tick", "value", "reason")
+
+
 def _has_files(spark: SparkSession, folder: str) -> bool:
     """Whether ``folder`` exists and holds at least one data file (a metadata listing)."""
     jvm = spark.sparkContext._jvm

@@ -2,6 +2,7 @@
 
 import pytest
 
+from plateboard.operators.labels import label_variants
 from plateboard.operators.leaderboard import leaderboard
 from plateboard.operators.summary import EXACT, FLOOR, key_summary
 from plateboard.plans import archive, archive_sql
@@ -137,3 +138,11 @@ def test_preview_returns_the_printed_rows(spark, tables_small, capsys):
 def test_export_reads_back_every_qualified_key(spark, tables_mid):
     back = archive.leaderboard_export(spark, tables_mid)
     assert back.count() == archive.sort_by_score(spark, tables_mid).count()
+
+
+def test_label_variants_fold_case_space_and_unicode_form(spark):
+    labels = {"Café": 3, "Cafe\u0301": 2, "\u00a0CAFÉ\t": 3, "Cafe": 5, "Straße": 1, "STRASSE ": 1, "Thai Food": 2, "Thai  Food": 2, "": 1, "\u3000": 2, None: 4, "Ｔhai": 1, "thai": 1}
+    rows = spark.createDataFrame([(label,) for label, n in labels.items() for _ in range(n)], "cuisine string")
+    got = {tuple(r) for r in label_variants(rows, "cuisine").collect()}
+    groups = [("\u00a0CAFÉ\t", "Café", "Cafe\u0301"), ("STRASSE ", "Straße"), ("", "\u3000")]
+    assert got == {(label, min(group, key=lambda x: (-labels[x], x)), labels[label]) for group in groups for label in group}

@@ -228,3 +228,36 @@ def test_posting_times_must_be_possible_and_in_utc(spark):
     lines = [("a", json.dumps({"cuisine": str(i), "evaluation": None, "points": 1, "posted_at": t})) for i, t in enumerate(times)]
     got = event_time.posted_reviews(spark.createDataFrame(lines, "file_name string, value string")).collect()
     assert sorted(r["cuisine"] for r in got) == ["0", "1"] and len({r["posted_at"] for r in got}) == 1
+
+
+def test_all_time_board_takes_late_files_and_replays_a_crashed_batch(feed, tmp_path):
+    """Every tick's board equals that of the archive and all earlier ticks together, in whatever order the files come."""
+    spark, landing, job = feed
+    archive = [("A", None, 5)] * 3 + [("Z", "Negative", 2)] * 4 + [(None, None, 1)] * 6
+    spark.createDataFrame(archive, "cuisine string, evaluation string, points bigint").write.parquet(f"{tmp_path}/archive")
+    handler = jobs.running_handler(spark, job, f"{tmp_path}/archive", show=False)
+
+    def crash_after_write(batch, batch_id):
+        handler(batch, batch_id)
+        raise RuntimeError("made-up failure after the batch wrote its output")
+
+    for ticks in ((1, 0), (4,), (3, 2), (5, 6, 7)):  # tick 3 comes after tick 4
+        for t in ticks:
+            _publish(landing, job.watch_dir, t)
+        if 3 in ticks:
+            with pytest.raises(Exception, match="made-up failure"):
+                jobs.run_lines(spark, job, crash_after_write)
+        jobs.run_lines(spark, job, handler)
+    jobs.finish_running(spark, job, show=False)
+    got = _by_scope(jobs.read_output(spark, job).collect(), "tick")
+    for tick in range(8):
+        rows = archive + [(c, e, p) for b, c, e, p, n in BATCHES if b <= tick for _ in range(n)]
+        kept = []
+        for key in {r[0] for r in rows}:
+            own = [r for r in rows if r[0] == key]
+            bad = sum(r[1] == "Negative" for r in own)
+            net = sum(-r[2] if r[1] == "Negative" else r[2] for r in own)
+            if len(own) >= len(rows) // len({r[0] for r in rows}) and bad / len(own) * 100 < 10:
+                kept.append((key, len(own), bad, net, net / len(own)))
+        assert got.get(tick, []) == sorted(kept, key=lambda r: (-r[4], -r[1], r[0] or "")), tick
+    assert [(r["tick"], r["value"]) for r in jobs.quarantine_report(spark, job).collect()] == [(5, "{'cuisine': 'B'}")]
