@@ -17,6 +17,8 @@ from plateboard.operators.storage import fresh_dir
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 #: Parts that each group is cut into when its rows are numbered, so that a huge group spreads over many tasks.
 NUMBERING_PARTS = 1024
+#: Groups with over one in this many of all rows are joined without moving their rows.
+HOT_SHARE = 1000
 #: Texts are worked on together until their characters add up to this.
 BATCH_CHARS = 2_000_000
 
@@ -66,6 +68,20 @@ def with_running_total(df: DataFrame, group: str, order: list[str], weight: str
     )
 
 
+def with_group(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """``rows`` joined with ``groups``, which has one row per ``key`` and the number of its rows as ``group_size``.
+
+    A group with over one in HOT_SHARE of all rows would fill one task; there are fewer than
+    HOT_SHARE of them, so they are broadcast and their rows stay where they are.  ``rows`` and
+    ``groups`` are read twice and should be stored.  Null keys join nothing.
+    """
+    total = groups.agg(F.sum("group_size")).first()[0] or 0
+    is_hot = F.col("group_size") * HOT_SHARE > total
+    hot = F.broadcast(groups.where(is_hot))
+    others = rows.join(hot.select(key), key, "left_anti").join(groups.where(~is_hot), key)
+    return rows.join(hot, key).unionByName(others)
+
+
 def text_batches(batches: Iterable[pa.RecordBatch], chars: int = BATCH_CHARS) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Cut record batches so that the column ``text`` (null: empty) holds about ``chars`` characters at a time."""
     for batch in batches:
