@@ -5,8 +5,8 @@ new document a digest of its normalised text.  The second counts documents by di
 keyed state on disk, which never expires: the digest, the document that stays and where its
 text lies.  A later run over a grown table reads only the new files.
 
-Equal digests are taken for equal texts only after the bytes were compared: the least and
-the greatest text of each digest must be the same.
+Equal digests are taken for equal texts only after the bytes were compared: a digest that
+stands for more than one text does not decide, its documents are grouped by their whole texts.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # else every partition reserves disk for its logs
 }
 #: A document's order in its group (a missing doc_id comes last) and the place of its text.
 PLACE = "no_id boolean, doc_id long, file string, row long"
@@ -108,8 +109,8 @@ def exact_duplicates(spark: SparkSession, path: str, schema: StructType, registr
     texts = normalised_texts(spark.read.schema(schema).parquet(path)).withColumn("digest", digest(F.col("text")))
 
     # Copies shrink to one row per task before they move, so a large group fills no task.
-    extremes = texts.groupBy("digest").agg(F.min("text").alias("least"), F.max("text").alias("greatest"))
-    clashing = stored(extremes.where("least != greatest").select("digest"), "clashing_digests")
+    distinct = texts.select("digest", "text").distinct()
+    clashing = stored(distinct.groupBy("digest").count().where("count > 1").select("digest"), "clashing_digests")
     grouped = with_group(rows.join(clashing, "digest", "left_anti"), groups, "digest")
 
     apart = stored(texts.join(clashing, "digest", "left_semi"), "clashing_texts")
