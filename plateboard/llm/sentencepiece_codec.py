@@ -11,8 +11,7 @@ best-scored neighbours again and again, where a shortest path would not.
 from __future__ import annotations
 
 import os
-import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,13 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from plateboard.llm.common import read_table, schema_with, text_batches
+from plateboard.llm.common import PieceCache, read_table, schema_with, text_batches
 
 SPACE = "▁"
 #: Suffixes are sorted for at most about this many bytes of distinct words at a time.
-INDEX_BYTES = 400_000
-#: Distinct words whose ids are remembered; beyond that, only those in use.
-WORDS_KEPT = 800_000
+INDEX_BYTES = 200_000
 
 
 class PieceCodec:
@@ -50,7 +47,7 @@ class PieceCodec:
         self.lengths = np.array([len(self.pieces[i]) for i in merged])
         self.width = int(self.lengths.max(initial=1))
         self.table = {i: self.pieces.get(i) or self.bytes.get(i, b"") for i in ids}
-        self.known: dict[str, bytes] = {}
+        self.cache = PieceCache(self._encode_words)
 
     def edges(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Start and end of every hit of a merged piece in ``text``, best-scored pieces first, then from the left."""
@@ -96,22 +93,29 @@ class PieceCodec:
             at = stop + 1
         return out
 
+    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+        """The ids of each word, indexing about INDEX_BYTES of them at a time."""
+        ends = np.cumsum([len(w) + 1 for w in words])
+        at = 0
+        while at < len(words):
+            stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + INDEX_BYTES, "right")))
+            yield from self.tokens([w.decode().replace(" ", SPACE) for w in words[at:stop]])
+            at = stop
+
     def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
         """Ids of each text, as the SentencePiece library gives them for a model without text normalisation."""
-        cut = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        used = {w for words in cut for w in words}
-        if len(self.known) > WORDS_KEPT:
-            self.known = {w: self.known[w] for w in used if w in self.known}
-        some, size = [], 0
-        for word in [w for w in used if w not in self.known]:
-            some.append(word)
-            size += len(word) + 1
-            if size > INDEX_BYTES:
-                self.known.update(zip(some, self.tokens(some), strict=True))
-                some, size = [], 0
-        if some:
-            self.known.update(zip(some, self.tokens(some), strict=True))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in cut]
+        each = [(" " + t.replace(SPACE, " ")).encode() if t else b"" for t in texts]
+        ends = np.cumsum([len(t) for t in each])
+        octets = np.frombuffer(b"".join(each), np.uint8)
+        space = octets == 0x20
+        cut = space.copy()
+        cut[1:] &= ~space[:-1]  # a word has the spaces before it: no piece goes beyond
+        cut[[e - len(t) for e, t in zip(ends.tolist(), each, strict=True) if t]] = True
+        starts = np.flatnonzero(cut)
+        ids, count = self.cache.ids(octets, starts)
+        stops = np.cumsum(count)[np.searchsorted(starts, ends) - 1] if len(starts) else ends
+        stops = np.where(ends > 0, stops, 0).tolist()
+        return [ids[a:b].astype(np.int32) for a, b in zip([0, *stops], stops, strict=False)]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` stand for; ids of control pieces give nothing, broken bytes give U+FFFD."""
@@ -125,10 +129,6 @@ def piece_codec(model_file: str) -> PieceCodec:
     return PieceCodec(model_file)
 
 
-#: A word with the spaces before it: what no piece goes beyond.
-WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-
-
 def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     """``docs`` without ``text``, with ``ids`` (its pieces), ``n_ids`` and ``round_trip``: whether they decode to the text again.
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -20,20 +21,41 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from plateboard.llm.common import read_table, text_batches
+from plateboard.llm.common import PieceCache, read_table, text_batches
 from plateboard.operators.storage import fresh_dir
 
 #: A block is closed once it holds this many ids.
 BLOCK_IDS = 65_536
-#: Distinct pieces of text whose ids are remembered; beyond that, only those in use.
-PIECES_KEPT = 800_000
-#: Letters and digits with the space or apostrophe before them, other marks, or white space up to the last one before a word.
-PIECE = re.compile(r"'[^\W_]+| ?[^\W_]+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s+")
-SPACED_WORD = re.compile(r" [^\W_]+")
+#: Begins with a space and ends with a character that is surely not white space: the next such piece is cut from it.
+SPACED_WORD = re.compile(rb" .*(?:[!-~]|[\xC3-\xDF][\x80-\xBF])", re.DOTALL)
+
+#: Kinds of bytes, for finding where byte-level tokenizers always cut.
+LETTER, MARK, APOSTROPHE, SPACE, BREAK, WIDE_START, WIDE = range(7)
+KINDS = np.full(256, WIDE, np.uint8)
+KINDS[:0x80] = MARK
+KINDS[0xC3:0xE0] = WIDE_START  # begins a two-byte character that is not white space
+KINDS[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B)]] = LETTER
+KINDS[0x27], KINDS[0x20], KINDS[0x09:0x0E] = APOSTROPHE, SPACE, BREAK
+#: Whether a text is cut between a byte of one kind (row) and a byte of another (column).
+CUTS = np.zeros((7, 7), bool)
+CUTS[:3, [SPACE, BREAK]] = True
+CUTS[LETTER, [MARK, APOSTROPHE]] = True
+CUTS[MARK, LETTER] = True
 
 BLOCKS = "part int, block int, first_id long, n_ids long, bits int, doc_ids array<long>, lengths array<long>, ids binary"
 
 
+def piece_starts(octets: np.ndarray) -> np.ndarray:
+    """Marks bytes before which every byte-level tokenizer cuts: at white space after a word, and between words and marks."""
+    kind, cut = KINDS[octets], np.zeros(len(octets), bool)
+    cut[1:] = CUTS[kind[:-1], kind[1:]]
+    blank = (kind == SPACE) | (kind == BREAK)
+    cut[2:] |= blank[2:] & (kind[:-2] == WIDE_START)  # the second byte of such a character comes between
+    # A single line break stands alone; in longer white space, what follows decides where it is cut.
+    cut[1:] |= cut[:-1] & (kind[:-1] == BREAK) & ((kind[1:] <= APOSTROPHE) | (kind[1:] == WIDE_START))
+    return cut
+
+
 def bits_for(vocabulary: int) -> int:
     """The fewest bits that tell ``vocabulary`` ids apart."""
     return max(1, (vocabulary - 1).bit_length())
@@ -70,46 +92,57 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         split = self.tokenizer.pre_tokenizer
         self.by_piece = isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space and self.tokenizer.normalizer is None
-        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join([*added, "[\x1c-\x1f]"]))  # Python counts these four as white space, tokenizers do not
-        self.known: dict[str, bytes] = {}
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.cache = PieceCache(self._encode_pieces)
         # Byte-level tokens are written with one character for each byte they stand for.
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
         self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
-    def cut(self, text: str) -> list[str]:
-        return PIECE.findall(text) if self.by_piece and not self.whole.search(text) else [text]
-
-    def _learn_words(self, words: list[str]) -> None:
-        """Encode words with a space before each as one text, which the tokenizer cuts at those spaces.
+    def _encode_together(self, words: list[bytes]) -> list[bytes | None]:
+        """The ids of words with a space before each, encoded as one text, which the tokenizer cuts at those spaces.
 
-        The bytes that the tokens stand for tell where each word's ids end; if they don't, nothing is learnt.
+        The bytes that the tokens stand for tell where each word's ids end; if they don't, nothing is known.
         """
-        ids = np.array(self.tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
-        ends = np.cumsum([len(w.encode()) for w in words])
+        ids = np.array(self.tokenizer.encode_batch_fast([b"".join(words).decode()], add_special_tokens=False)[0].ids, dtype="<u4")
+        ends = np.cumsum([len(w) for w in words])
         reached = np.cumsum(self.token_bytes[ids])
         stops = np.searchsorted(reached, ends) + 1
-        if stops[-1] == len(ids) and (reached[stops - 1] == ends).all():
-            packed, stops = ids.tobytes(), (4 * stops).tolist()
-            self.known.update(zip(words, (packed[a:b] for a, b in zip([0, *stops], stops, strict=False)), strict=True))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        cut = [self.cut(t) for t in texts]
-        pieces = {piece for some in cut for piece in some}
-        if len(self.known) > PIECES_KEPT:
-            self.known = {p: self.known[p] for p in pieces if p in self.known}
-        new = [p for p in pieces if p not in self.known]
-        words = [p for p in new if self.by_piece and SPACED_WORD.fullmatch(p)]
+        if stops[-1] != len(ids) or (reached[stops - 1] != ends).any():
+            return [None] * len(words)
+        packed, stops = ids.tobytes(), (4 * stops).tolist()
+        return [packed[a:b] for a, b in zip([0, *stops], stops, strict=False)]
+
+    def _encode_pieces(self, pieces: list[bytes]) -> Iterator[bytes]:
+        """The ids of each piece as little-endian unsigned 32-bit integers."""
+        known: dict[bytes, bytes | None] = {}
+        words = [p for p in pieces if self.by_piece and SPACED_WORD.fullmatch(p)]
         for at in range(0, len(words), 4_000):
-            self._learn_words(words[at : at + 4_000])
-        rest = [p for p in new if p not in self.known]
+            some = words[at : at + 4_000]
+            known.update(zip(some, self._encode_together(some), strict=True))
+        rest = [p for p in pieces if known.get(p) is None]
         for at in range(0, len(rest), 4_000):
             some = rest[at : at + 4_000]
-            for piece, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                self.known[piece] = np.array(found.ids, dtype="<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, some)) for some in cut]
+            found = self.tokenizer.encode_batch_fast([p.decode() for p in some], add_special_tokens=False)
+            known.update((p, np.array(f.ids, dtype="<u4").tobytes()) for p, f in zip(some, found, strict=True))
+        return map(known.__getitem__, pieces)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        each = [t.encode() for t in texts]
+        ends = np.cumsum([len(t) for t in each])
+        octets = np.frombuffer(b"".join(each), np.uint8)
+        cut = piece_starts(octets) if self.by_piece else np.zeros(len(octets), bool)
+        for text, octets_of, end in zip(texts, each, ends.tolist(), strict=True):
+            if self.by_piece and any(token in text for token in self.added):
+                cut[end - len(octets_of) : end] = False
+        begins = np.concatenate(([0], ends[:-1])) if each else ends
+        cut[begins[begins < ends]] = True
+        starts = np.flatnonzero(cut)
+        ids, count = self.cache.ids(octets, starts)
+        stops = np.concatenate(([0], np.cumsum(count)))[np.searchsorted(starts, ends)].tolist()
+        packed = ids.tobytes()
+        return [packed[4 * a : 4 * b] for a, b in zip([0, *stops], stops, strict=False)]
 
 
 @lru_cache(maxsize=1)
