@@ -168,7 +168,7 @@ def drawn_documents(docs: DataFrame, target: DataFrame, **settings: int) -> Data
     Rows equal in doc_id and text have equal scores: once one of them is drawn, all are returned.
     """
     drawn = importance_ranks(docs, target, **settings).where("rank is not null").select("doc_id", "text_key").distinct()
-    packed = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("document"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("key"))
+    packed = docs.select(F.struct("*").alias("document"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("key"))
     same = packed["id"].eqNullSafe(drawn["doc_id"]) & (packed["key"] == drawn["text_key"])
     return packed.join(drawn, same, "left_semi").select("document.*")
 

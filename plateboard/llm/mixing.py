@@ -9,13 +9,15 @@ A source is so used up once before any of its blocks is taken again.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import ArrayType, LongType, StringType
 
-from plateboard.llm.common import WORD_PATTERN, read_table, with_running_total
+from plateboard.llm.common import WORD_PATTERN, put_back, read_table, set_aside, with_running_total
 
 BLOCK_WORDS = 128
 OUTPUT_SHARDS = 64
@@ -26,6 +28,7 @@ MIX_SHARE = 1.5
 MAX_EPOCHS = 2.0
 SEED = 20_240_601
 RUN = 100_000
+WORD = re.compile(WORD_PATTERN)
 
 
 def targets(sizes: list[int], weights: list[float], total: float, max_epochs: float) -> list[float]:
@@ -81,15 +84,20 @@ def permuted_index(index: pd.Series, size: pd.Series, key: pd.Series) -> pd.Seri
     return pd.Series(permuted(index.to_numpy(), size.to_numpy(), key.to_numpy()))
 
 
-@F.pandas_udf(StringType())
-def words_at(text: pd.Series, first: pd.Series, count: pd.Series) -> pd.Series:
-    """The words of each text at the given places, joined by single spaces; null texts stay null."""
+@F.pandas_udf(ArrayType(StringType()))
+def passages_at(text: pd.Series, first: pd.Series, count: pd.Series) -> pd.Series:
+    """The passages that cover ``count`` words from each ``first`` word, cut from the text as it is; neighbours form one passage."""
 
     def one(t, starts, counts):
         if t is None:
             return None
-        words = t.encode().split()
-        return b" ".join(w for a, n in zip(starts, counts, strict=True) for w in words[a : a + n]).decode()
+        spans, runs = [m.span() for m in WORD.finditer(t)], []
+        for start, stop in zip(starts.tolist(), (starts + counts).tolist(), strict=True):
+            if runs and runs[-1][1] == start:
+                runs[-1][1] = stop
+            else:
+                runs.append([start, stop])
+        return [t[spans[start][0] : spans[stop - 1][1]] for start, stop in runs]
 
     return pd.Series([one(*row) for row in zip(text, first, count, strict=True)], dtype=object)
 
@@ -159,10 +167,10 @@ def mixed_pieces(placed: DataFrame, plan: DataFrame) -> DataFrame:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix as documents, with the columns of ``docs``.
 
-    A document appears once for each epoch in which any of its blocks was drawn, with
-    the words drawn in that epoch: the whole text as it was, or the drawn words joined
-    by single spaces.  ``n_chars``, where present, follows the text.  Documents without
-    words take no part; repeated rows each take part.
+    For each epoch in which any of a document's blocks was drawn there is a row with the
+    whole text, or one for each unbroken passage drawn, cut from the text as it is.
+    ``n_chars``, where present, follows the text.  Null texts and others without words
+    take no part; repeated rows each take part.
     """
     placed = placed_documents(docs)
     plan = source_plan(placed.groupBy("source").agg(F.sum("size").alias("source_size")))
@@ -170,14 +178,15 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
         F.first("doc_id").alias("doc_id"), F.first("text_key").alias("_text"), F.first("size").alias("_size"),
         F.sum("words").alias("_words"), F.sort_array(F.collect_list(F.struct("from_word", "words"))).alias("_pieces"),
     ).select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_id"), "_text", "_size", "_words", "_pieces")
-    keyed = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("string"), F.lit(""))).withColumn("_text", F.xxhash64("text"))
+    aside = set_aside(docs, "doc_id", "text", "source", "n_chars")
+    keyed = aside.withColumn("_id", F.coalesce(F.col("doc_id").cast("string"), F.lit(""))).withColumn("_text", F.xxhash64("text"))
     once = keyed.withColumn("_n", F.row_number().over(Window.partitionBy("_id", "_text").orderBy("_id"))).where("_n = 1")
     partly = F.when(F.col("_words") != F.col("_size"), F.col("text"))
-    part = words_at(partly, F.col("_pieces.from_word"), F.col("_pieces.words"))
-    mixed = once.join(drawn, ["_id", "_text"]).withColumn("text", F.coalesce(part, "text"))
+    passages = passages_at(partly, F.col("_pieces.from_word"), F.col("_pieces.words"))
+    mixed = once.join(drawn, ["_id", "_text"]).withColumn("text", F.explode(F.coalesce(passages, F.array("text"))))
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return mixed.select(docs.columns)
+    return mixed.select(put_back(aside, docs.columns))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -112,6 +112,12 @@ def held_out(doc_id: Column | str) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % FOLDS == 0, F.lit(False))
 
 
+def learnt(known: DataFrame, labels: DataFrame) -> QuadraticDiscriminant | None:
+    """Fit on the documents of ``known`` (``doc_id``, ``statistics``) outside the held-out fold that ``labels`` marks 0 or 1."""
+    marks = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where("quality in (0, 1)").distinct()
+    return fit(known.select("doc_id", "statistics").where(~held_out("doc_id")).join(marks, "doc_id"))
+
+
 def scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without ``text``, with ``score``: how likely the text is of quality 1, from 0 to 1.
 
@@ -121,8 +127,7 @@ def scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
     by them.  Without labels of both classes every score is 1.
     """
     known = stored(with_statistics(docs.drop("score")), "text_statistics")
-    marks = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where("quality in (0, 1)").distinct()
-    model = fit(known.select("doc_id", "statistics").where(~held_out("doc_id")).join(marks, "doc_id"))
+    model = learnt(known, labels)
 
     def rows(batches):
         for batch in batches:
@@ -133,13 +138,20 @@ def scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows of ``docs`` whose score is at least ``min_score``, unchanged."""
-    keyed = docs.select("doc_id", F.xxhash64("text").alias("_text"), "text")
-    rejected = scored(keyed, labels).where(F.col("score") < min_score).select(
-        F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_id"), "_text"
-    )
-    named = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("string"), F.lit(""))).withColumn("_text", F.xxhash64("text"))
-    return named.join(rejected, ["_id", "_text"], "left_anti").drop("_id", "_text")
+    """The rows of ``docs`` whose text scores at least ``min_score``, see :func:`scored`; with all their columns, unchanged.
+
+    The texts are read twice, to learn and to filter, but never leave their tasks.  Null texts
+    are judged as empty ones, repeated rows each for themselves.
+    """
+    # Stored, since learning in the same tasks would need a second Python worker in each.
+    model = learnt(stored(with_statistics(docs.select("doc_id", "text")), "text_statistics"), labels)
+
+    def rows(batches):
+        for some, texts in text_batches(batches):
+            x = np.array([statistics(t) for t in texts]).reshape(-1, len(FEATURES))
+            yield some.filter(pa.array(model.score(x) >= min_score)) if model else some
+
+    return docs.mapInArrow(rows, docs.schema)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,8 +54,11 @@ def shard_documents(docs: DataFrame, key: str, shards: int, order: list[str] | N
     columns named ``shard`` or ``slot`` are replaced.  Repeated rows each take a
     slot of their own; an empty table gives an empty table.
     """
-    placed = docs.drop("shard", "slot").withColumn("shard", shard_of(key, shards))
-    return with_running_total(placed, "shard", order or [key], None, "slot")
+    sort = {f"order_{i}": F.col(f"`{c}`") for i, c in enumerate(order or [key])}
+    packed = docs.select(shard_of(F.col(f"`{key}`"), shards).alias("shard"), *(c.alias(n) for n, c in sort.items()), F.struct("*").alias("document"))
+    placed = with_running_total(packed, "shard", [*sort], None, "slot")
+    kept = [F.col("document").getField(c).alias(c) for c in docs.columns if c not in ("shard", "slot")]
+    return placed.select(*kept, "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

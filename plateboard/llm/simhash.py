@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plateboard.llm.common import read_table, stored, text_batches
+from plateboard.llm.common import put_back, read_table, set_aside, stored, text_batches
 from plateboard.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -167,13 +167,15 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
     Of rows with the same doc_id in a group, the one with the smallest text hash stays;
     a repeated row stays once.  A null doc_id is chosen only if its group has no other.
+    Null and empty texts form one group with all other texts without words.
     """
     groups = near_duplicates(docs, shingle_words, max_distance)
     order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("text_key"))
     kept = groups.groupBy("component").agg(F.min(order).alias("k")).select(
         F.coalesce(F.col("k.doc_id").cast("string"), F.lit("")).alias("_id"), F.col("k.text_key").alias("_text")
     )
-    return first_rows(docs).join(kept, ["_id", "_text"], "left_semi").drop("_id", "_text")
+    aside = set_aside(docs, "doc_id", "text")
+    return first_rows(aside).join(kept, ["_id", "_text"], "left_semi").select(put_back(aside, docs.columns))
 
 
 def first_rows(docs: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateboard.llm.common import read_table, schema_with, stored, text_batches
+from plateboard.llm.common import put_back, read_table, schema_with, set_aside, stored, text_batches, with_group
 
 MIN_WORDS = 50
 SEED_WORDS = 24
@@ -127,9 +127,11 @@ def _extended(docs: DataFrame, firsts: DataFrame, min_words: int) -> DataFrame:
 
     found = docs.join(asked, ["doc_id", "text_key"]).mapInArrow(windows, ", ".join(f"{n} long" for n in names))
     found = stored(found, "repeat_windows")
-    earliest = found.groupBy("seed", "window").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi")
+    earliest = found.groupBy("seed", "window").agg(
+        F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"), F.count("*").alias("group_size")
+    ).where("lo < hi")
     return (
-        found.join(earliest, ["seed", "window"]).where("doc_id > lo")
+        with_group(found, stored(earliest, "shared_windows"), "seed", "window").where("doc_id > lo")
         .groupBy("seed", "content").agg(F.collect_set("place").alias("places"))
     )
 
@@ -153,13 +155,13 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     found = stored(_stretch_table(keyed, min_words), "repeat_seeds")
     firsts = found.groupBy("seed", "content").agg(
-        F.min(F.struct("doc_id", "text_key", "first")).alias("earliest"), F.max("doc_id").alias("latest"), F.first("windows").alias("windows")
+        F.min(F.struct("doc_id", "text_key", "first")).alias("earliest"), F.max("doc_id").alias("latest"), F.first("windows").alias("windows"), F.count("*").alias("group_size"),
     )
-    verdicts = firsts.select("seed", "content", F.col("earliest.doc_id").alias("earliest"), "latest").join(
+    verdicts = firsts.select("seed", "content", F.col("earliest.doc_id").alias("earliest"), "latest", "group_size").join(
         _extended(keyed, firsts, min_words), ["seed", "content"], "left"
     ).where("latest > earliest or places is not null")
     repeats = (
-        found.join(verdicts, ["seed", "content"]).where("doc_id > earliest or places is not null")
+        with_group(found, stored(verdicts, "repeat_verdicts"), "seed", "content").where("doc_id > earliest or places is not null")
         .groupBy("doc_id", "text_key").agg(F.collect_list(F.struct(
             "first", F.when(F.col("doc_id") > F.col("earliest"), F.col("windows")).otherwise(0).alias("windows"),
             F.when(F.col("doc_id") == F.col("earliest"), F.col("places")).alias("places"),
@@ -167,11 +169,12 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "_repeats")
     )
     plain = docs.drop("n_words", "n_removed", "kept")
-    joined = plain.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST))).withColumn("_key", F.xxhash64("text")).join(
+    aside = set_aside(plain, "doc_id", "text")
+    joined = aside.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST))).withColumn("_key", F.xxhash64("text")).join(
         repeats, ["_id", "_key"], "left"
     )
 
-    names = plain.columns
+    names = aside.columns
 
     def cut(batches):
         for some, texts in text_batches(batches):
@@ -192,7 +195,8 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             new = [pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.string())]
             yield pa.RecordBatch.from_arrays([*columns, *new], [*names, "n_words", "n_removed", "kept"])
 
-    return joined.mapInArrow(cut, schema_with(plain, "n_words long, n_removed long, kept string"))
+    out = joined.mapInArrow(cut, schema_with(aside, "n_words long, n_removed long, kept string"))
+    return out.select(*put_back(aside, plain.columns), "n_words", "n_removed", "kept")
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

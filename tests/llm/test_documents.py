@@ -7,9 +7,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from plateboard.llm import mixing, quality, sentencepiece_codec, sharding, simhash, substring_dedup, token_files, toxicity
+from plateboard.llm.common import PieceCache
 
 SCHEMA = "doc_id long, text string, source string, slot string"
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -169,3 +172,70 @@ def test_toxic_documents_are_graded(spark, empty):
     assert all(got[i].toxic == bool(t) for i, _, t in marks)
     assert got[None].grade == 0 and max(r.grade for r in got.values()) == 2
     assert toxicity.graded(empty, labels).count() == 0
+
+
+def test_operators_keep_the_callers_columns(spark, docs):
+    """Columns named like helpers of the operators come back with their own values."""
+    _, labels, _ = _labelled(spark)
+    names = ["_id", "_text", "_part", "_n", "others", "n_words", "id"]
+    mine = docs.where("doc_id is not null").select("*", *(F.concat(F.lit(n), F.col("doc_id").cast("string")).alias(n) for n in names))
+    steps = [
+        lambda d: quality.good_documents(d, labels), simhash.without_near_duplicates, mixing.mixed_documents,
+        lambda d: substring_dedup.remove_repeats(d.drop("n_words"), 12).drop("n_words", "n_removed", "kept"),
+        lambda d: sharding.shard_documents(d, "_part", 3).drop("shard"),
+    ]
+    for step in steps:
+        got = step(mine)
+        rows = got.collect()
+        assert rows and set(got.columns) >= set(mine.columns) - {"n_words", "slot"}
+        assert all(r[n] == f"{n}{r['doc_id']}" for r in rows for n in names if n in got.columns)
+
+
+def test_mixed_passages_are_cut_from_their_documents(docs):
+    texts = defaultdict(set)
+    for doc_id, text, *_ in ROWS:
+        texts[doc_id].add(text or "")
+    assert all(any(r.text in t for t in texts[r.doc_id]) for r in mixing.mixed_documents(docs).collect())
+
+
+def test_repeated_long_passages_match_brute_force(spark):
+    """Windows of 50 words, which share seeds and are extended from them."""
+    rng = random.Random(11)
+    words = ["".join(rng.choices("abcdefg", k=rng.randint(1, 5))) for _ in range(200)]
+    text = lambda n: rng.choices(words, k=n)
+    passages = [text(n) for n in (49, 50, 51, 80, 200)]
+    rows = []
+    for i in range(60):
+        passage = rng.choice(passages)
+        cut = rng.randint(0, 10)
+        rows.append((i, " ".join([*text(rng.randint(0, 60)), *passage[cut if i % 3 else 0 :], *text(rng.randint(0, 60))])))
+    first = {}
+    for i, t in rows:
+        for at in range(len(t.split()) - 49):
+            first.setdefault(tuple(t.split()[at : at + 50]), i)
+    want = {}
+    for i, t in rows:
+        split = t.split()
+        gone = {w for at in range(len(split) - 49) if first[tuple(split[at : at + 50])] < i for w in range(at, at + 50)}
+        want[i] = (len(gone), " ".join(w for j, w in enumerate(split) if j not in gone))
+    got = substring_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_removed, r.kept) for r in got} == want and sum(n > 0 for n, _ in want.values()) > 20
+
+
+def test_fingerprint_bits_follow_the_majority_of_shingles():
+    for text in ("one two three four FIVE six", "a b", "x", "é é é é"):
+        words = text.replace("FIVE", "five").split()
+        hashes = [xxhash.xxh64_intdigest(" ".join(words[i : i + 3]), 42) for i in range(max(1, len(words) - 2))]
+        want = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert simhash.fingerprint(text, 3) == want
+
+
+def test_piece_cache_stays_within_its_limit():
+    """Texts without spaces, made up for the test, are pieces of their own that hardly recur."""
+    cache = PieceCache(lambda pieces: [p[:1].ljust(4, b"\0") for p in pieces], limit=100_000)
+    for i in range(50):
+        pieces = [f"{i}-{j}".encode() * (1 + 40 * (j % 2)) for j in range(200)]
+        ends = np.cumsum([len(p) for p in pieces])
+        ids, count = cache.ids(np.frombuffer(b"".join(pieces), np.uint8), np.concatenate(([0], ends[:-1])))
+        assert ids.tolist() == [p[0] for p in pieces] and set(count.tolist()) == {1}
+        assert cache.held <= 100_000 and max(map(len, cache.known), default=0) <= PieceCache.LONGEST_KEPT
