@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateboard.llm import mixing, quality, sentencepiece_codec, simhash, substring_dedup
-from plateboard.llm.common import read_table, stored
+from plateboard.llm.common import put_back, read_table, set_aside, stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,13 +31,14 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     Texts without such passages stay as they are; of others the words left are joined by single spaces.
     """
-    found = substring_dedup.remove_repeats(docs).where("n_removed = 0 or n_removed < n_words")
+    aside = set_aside(docs, "doc_id", "text", "n_chars")
+    found = substring_dedup.remove_repeats(aside).where("n_removed = 0 or n_removed < n_words")
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
     out = found.withColumn("text", text)
     if "n_chars" in docs.columns:
         changed = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
         out = out.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType))
-    return out.select(docs.columns)
+    return out.select(put_back(aside, docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
