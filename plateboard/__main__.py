@@ -9,7 +9,8 @@ result folder) instead of failing the run, unless ``--strict`` is given.
 ``stream`` watches a folder of JSON-lines files and ranks every micro-batch, and
 ``windows`` the last ``--size`` of them every ``--slide``.  With ``--manifest``, a
 table of file names and ticks, ticks take the place of micro-batches.  Both run until
-stopped, or with ``--once`` until all files in the folder are done.
+stopped, or with ``--once`` until all files in the folder are done.  A running query that
+fails, for example over a file that the manifest does not list yet, is started again.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from plateboard.operators.leaderboard import leaderboard
 from plateboard.operators.summary import EXACT, FLOOR
 from plateboard.sources.ingest import parse_lines, quarantine, require_valid, valid_reviews
 from plateboard.streaming import jobs
+from plateboard.streaming.runner import keep_running
 from plateboard.streaming.source import read_folder
 
 
@@ -49,6 +51,8 @@ def _args(argv=None):
         live.add_argument("--manifest", default=None)
         live.add_argument("--interval", default="3 seconds", help="time between micro-batches")
         live.add_argument("--limit", type=float, default=DEFAULT_LIMIT_PCT, help="negative-share limit in percent")
+        live.add_argument("--max-files", type=int, default=None, help="files that a micro-batch takes at most, to cut a backlog")
+        live.add_argument("--retry", type=float, default=10, help="seconds before a failed query is started again")
         live.add_argument("--once", action="store_true")
         live.set_defaults(run=rank_stream)
     for command in (lb, stream, windows):
@@ -67,15 +71,17 @@ def main(argv=None) -> None:
 
 
 def rank_stream(spark: SparkSession, a: argparse.Namespace) -> None:
-    job = jobs.FeedJob(a.watch, a.manifest, a.result.rstrip("/"))
+    job = jobs.FeedJob(a.watch, a.manifest, a.result.rstrip("/"), a.max_files)
     if a.command == "windows":
         handler = jobs.window_handler(spark, job, a.size, a.slide, a.limit)
     else:
         handler = jobs.leaderboard_handler(spark, job, a.limit)
     if a.once:
         jobs.run_lines(spark, job, handler)
+        if a.command == "windows":
+            jobs.finish_windows(spark, job, a.size, a.slide, a.limit)
     else:
-        jobs.start_lines(spark, job, handler, a.interval).awaitTermination()
+        keep_running(lambda: jobs.start_lines(spark, job, handler, a.interval), a.retry)
 
 
 def rank_reviews(spark: SparkSession, a: argparse.Namespace) -> None:

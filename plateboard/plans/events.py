@@ -55,7 +55,7 @@ def _reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _batched_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stand-in reviews from batch 0 on; events without a date or from before it belong to no batch."""
+    """The stand-in reviews from batch 0 on, where windows begin."""
     return _reviews(spark, tables_dir).where(F.col("batch_id") >= 0)
 
 
@@ -66,7 +66,7 @@ def events_leaderboard(spark: SparkSession, tables_dir: str, limit_pct: float =
 
 def events_batch_leaderboard(spark: SparkSession, tables_dir: str, limit_pct: float = BATCH_LIMIT_PCT) -> DataFrame:
     """Per two-day batch leaderboard, floored per-batch threshold."""
-    r = _batched_reviews(spark, tables_dir)
+    r = _reviews(spark, tables_dir).where(F.col("batch_id").isNotNull())
     return leaderboard_op(r, "cuisine", ("batch_id",), FLOOR, limit_pct, DEFAULT_TOP_K)
 
 

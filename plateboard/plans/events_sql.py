@@ -5,7 +5,7 @@ ev AS (
   SELECT CAST(user_id AS VARCHAR) AS cuisine,
          CASE WHEN coalesce(event_type = 'error', false) THEN 'Negative' ELSE 'Positive' END AS evaluation,
          CAST(json_extract(props, '$.k') AS BIGINT) AS points,
-         date_diff('day', DATE '2023-12-31', CAST(ts AS DATE)) // 2 AS batch_id
+         CAST(floor(date_diff('day', DATE '2023-12-31', CAST(ts AS DATE)) / 2) AS BIGINT) AS batch_id
   FROM events
   WHERE json_valid(props) AND json_type(props, '$.k') IN ('BIGINT', 'UBIGINT')
     AND TRY_CAST(json_extract(props, '$.k') AS BIGINT) IS NOT NULL

@@ -2,9 +2,8 @@
 
 On a cluster, use the session the platform provides and make sure
 ``spark.checkpoint.dir`` names a shared folder; this helper is for local
-runs and tests.  Two of its settings are worth copying: feed lines may repeat a
-key in a JSON object (the last value counts), and checkpoints are removed once
-no result uses them.
+runs and tests.  One of its settings is worth copying: checkpoints are removed
+once no result uses them.
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ def local_session(master: str = "local[*]", checkpoint_dir: str | None = None, s
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.variant.allowDuplicateKeys", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
     )

@@ -46,8 +46,8 @@ _NUMBER_PATTERN = r"^(BIGINT|INT|SMALLINT|TINYINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 #: A number given as the cuisine, as it is written in the line.
 _NUMBER_TEXT = r'"cuisine"[ \t\r\n]*:[ \t\r\n]*(-?[0-9][0-9.eE+-]*)'
 _END = "end of line"
-# A time is taken when it is written as UTC, with 'Z' or '+00:00' at its end.
-ISO_UTC = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|\+00:00)$"
+# A time is taken when it is written as UTC, with 'Z' or '+00:00' at its end; seconds may be left out.
+ISO_UTC = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|\+00:00)$"
 #: JSON types, as Spark names them, of the fields that :func:`line_field` reads as each SQL type.
 _FIELD_TYPES = {"string": ("STRING",), "bigint": _INTEGER_TYPES, "array<string>": ("ARRAY<STRING>", "ARRAY<VOID>")}
 
@@ -70,7 +70,8 @@ def restaurant_id() -> Column:
 
 def utc_time(text: Column) -> Column:
     """The timestamp that ISO-8601 text in UTC stands for; null for other text and impossible times."""
-    return F.when(text.rlike(ISO_UTC), F.try_to_timestamp(F.regexp_replace(text, "Z$", "+00:00"))).cast("timestamp")
+    with_seconds = F.regexp_replace(text, r"^(.{16})(Z|\+00:00)$", "$1:00$2")
+    return F.when(text.rlike(ISO_UTC), F.try_to_timestamp(F.regexp_replace(with_seconds, "Z$", "+00:00"))).cast("timestamp")
 
 
 def _reason(fractions: bool) -> Column:
@@ -109,7 +110,11 @@ def parse_lines(
     return, made with :func:`line_field`; a line without one of the
     ``required`` ones is invalid.  With ``fractions``, points may be any finite
     number and are returned as doubles.
+
+    Of a key given twice in an object the last counts.  Spark rejects such lines
+    unless the session allows them, so this turns that setting on in the session.
     """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     base, fields = lines.columns, fields or {}
     missing = [F.when(F.col(f"_f_{name}").isNull(), F.lit(f"{name} missing or invalid")) for name in required]
     staged = (

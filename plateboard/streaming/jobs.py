@@ -27,6 +27,8 @@ class FeedJob:
     watch_dir: str
     manifest_path: str | None
     work_dir: str
+    #: Files that one micro-batch takes at most, so that a backlog is worked off in several; None: all there are.
+    max_files: int | None = None
 
     @property
     def checkpoint(self) -> str:
@@ -84,12 +86,12 @@ def finish_running(
 
 def start_lines(spark: SparkSession, job: FeedJob, handler: BatchHandler, processing_time: str = "0 seconds"):
     """Start a line job that keeps running and picks up files as they land."""
-    return start(feed_stream(spark, job.watch_dir), handler, job.checkpoint, processing_time)
+    return start(feed_stream(spark, job.watch_dir, job.max_files), handler, job.checkpoint, processing_time)
 
 
 def run_lines(spark: SparkSession, job: FeedJob, handler: BatchHandler) -> None:
     """One bounded run of a line job: every file now in the folder, then stop."""
-    run_available(feed_stream(spark, job.watch_dir), handler, job.checkpoint)
+    run_available(feed_stream(spark, job.watch_dir, job.max_files), handler, job.checkpoint)
 
 
 def start_leaderboard_service(
@@ -102,7 +104,7 @@ def start_leaderboard_service(
     its own, keyed by ``batch_id``.
     """
     handler = batches.batch_leaderboards(job.output, job.quarantine, limit_pct, k, show)
-    return start(feed_stream(spark, job.watch_dir), handler, job.checkpoint, processing_time)
+    return start(feed_stream(spark, job.watch_dir, job.max_files), handler, job.checkpoint, processing_time)
 
 
 def start_window_service(
@@ -136,7 +138,7 @@ def run_event_time(spark: SparkSession, job: FeedJob, delay: str = "30 minutes",
     """One bounded run of the posting-time window aggregation; changed windows go to the job's output."""
     from plateboard.streaming import event_time
 
-    aggs = event_time.window_aggregates(event_time.posted_reviews(feed_stream(spark, job.watch_dir)), delay, window)
+    aggs = event_time.window_aggregates(event_time.posted_reviews(feed_stream(spark, job.watch_dir, job.max_files)), delay, window)
     q = (
         aggs.writeStream.outputMode("update")
         .foreachBatch(event_time.record_updates(job.output))

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 BatchHandler = Callable[[DataFrame, int], None]
+log = logging.getLogger(__name__)
 
 
 def start(
@@ -51,3 +55,23 @@ def run_available(
         raise TimeoutError(f"feed query did not finish within {timeout_s} s")
     if q.exception() is not None:
         raise RuntimeError(f"feed query failed: {q.exception()}")
+
+
+def keep_running(start_query: Callable[[], StreamingQuery], pause_s: float = 10.0, longest_pause_s: float = 300.0) -> None:
+    """Run a query as a service: whenever it fails it is started again from its checkpoint; returns once it is stopped.
+
+    A batch fails, for example, while a file of it is not yet in the manifest; the restarted
+    query does that batch again.  The pause before a restart doubles as long as no batch succeeds.
+    """
+    pause = pause_s
+    while True:
+        query = start_query()
+        try:
+            query.awaitTermination()
+            return
+        except StreamingQueryException as failure:
+            if any(p["batchId"] >= 0 and p["numInputRows"] > 0 for p in query.recentProgress):
+                pause = pause_s
+            log.warning("feed query failed, starting it again in %.0f s: %s", pause, failure)
+            time.sleep(pause)
+            pause = min(2 * pause, longest_pause_s)
