@@ -190,6 +190,31 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_file: str, end_id: in
     ordered.mapInArrow(blocks, BLOCKS).write.parquet(path)
 
 
+def _part_starts(table: DataFrame) -> DataFrame:
+    """``part`` and ``base``: the number of ids in all parts before it."""
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    return table.groupBy("part").agg(F.sum("n_ids").alias("n")).select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
+
+
+def read_ids(spark: SparkSession, path: str, start: int, stop: int) -> np.ndarray:
+    """The ids from place ``start`` up to ``stop`` of the whole file set, fewer where it ends before.
+
+    Only the blocks that hold them are read, and of those only the bytes needed.
+    """
+    table = spark.read.schema(BLOCKS).parquet(path).select("part", "first_id", "n_ids", "bits", "ids")
+    placed = table.join(F.broadcast(_part_starts(table)), "part").withColumn("at", F.col("base") + F.col("first_id"))
+
+    def pieces(batches):
+        for batch in batches:
+            for b in batch.to_pylist():
+                some = unpack_ids(b["ids"], b["bits"], max(start - b["at"], 0), min(stop - b["at"], b["n_ids"]))
+                yield pa.RecordBatch.from_arrays([pa.array([b["at"]]), pa.array([some.tobytes()])], ["at", "ids"])
+
+    held = placed.where((F.col("at") < stop) & (F.col("at") + F.col("n_ids") > start)).select("at", "n_ids", "bits", "ids")
+    found = held.mapInArrow(pieces, "at long, ids binary").collect() if start < stop else []
+    return np.frombuffer(b"".join(r["ids"] for r in sorted(found, key=lambda r: r["at"])), "<u4")
+
+
 def read_token_file(spark: SparkSession, path: str) -> DataFrame:
     """One row per document: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and ``ids``
     (little-endian unsigned 32-bit integers)."""
@@ -209,12 +234,8 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
                 ], schema=schema)
 
     table = spark.read.schema(BLOCKS).parquet(path)
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = table.groupBy("part").agg(F.sum("n_ids").alias("n")).select(
-        "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base")
-    )
     found = table.mapInArrow(documents, "part int, doc_id long, at long, n_tokens long, ids binary")
-    return found.join(F.broadcast(parts), "part").select("doc_id", (F.col("base") + F.col("at")).alias("start"), "n_tokens", "ids")
+    return found.join(F.broadcast(_part_starts(table)), "part").select("doc_id", (F.col("base") + F.col("at")).alias("start"), "n_tokens", "ids")
 
 
 def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,6 +53,9 @@ def test_token_file_round_trip(spark, docs, empty, tmp_path):
     want = Counter((i, tuple(plain.encode(t or "", add_special_tokens=False).ids + [2])) for i, t, *_ in ROWS)
     assert Counter((r.doc_id, tuple(np.frombuffer(r.ids, "<u4").tolist())) for r in got) == want
     assert [r.start for r in got] == [0, *np.cumsum([r.n_tokens for r in got])[:-1].tolist()]
+    whole = np.concatenate([np.frombuffer(r.ids, "<u4") for r in got])
+    for start, stop in ((0, 5), (len(whole) // 2 - 900, len(whole) // 2 + 900), (len(whole) - 3, len(whole) + 9), (7, 7)):
+        assert token_files.read_ids(spark, f"{tmp_path}/ids", start, stop).tolist() == whole[start:stop].tolist()
     token_files.write_token_file(empty, f"{tmp_path}/none", file, 2)
     assert token_files.read_token_file(spark, f"{tmp_path}/none").count() == 0
 
