@@ -25,6 +25,7 @@ from plateboard.operators import approx, sinks
 from plateboard.operators.labels import label_variants
 from plateboard.operators.leaderboard import RESULT_MEASURES, leaderboard as leaderboard_op, limit_sweep, rank_summary
 from plateboard.operators.ranking import VOLUME_ORDER, few_negatives, qualify, rank_rows, supported
+from plateboard.operators.stability import leaderboard_shares
 from plateboard.operators.storage import fresh_dir, materialize
 from plateboard.operators.summary import EXACT, FLOOR, attach_threshold, key_summary as key_summary_op, totals
 from plateboard.operators.windows import day_window_summary
@@ -197,6 +198,11 @@ def cuisine_label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return label_variants(_reviews(spark, tables_dir), "cuisine")
 
 
+def leaderboard_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cuisine with its rank, and how often it would be among the ten best, or the best, had other reviews come in."""
+    return leaderboard_shares(_reviews(spark, tables_dir))
+
+
 def result_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Print the leaderboard's ten rows untruncated and return those rows."""
     return sinks.preview(leaderboard(spark, tables_dir), DEFAULT_TOP_K)
