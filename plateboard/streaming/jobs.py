@@ -46,6 +46,10 @@ class FeedJob:
     def quarantine(self) -> str:
         return f"{self.work_dir}/quarantine"
 
+    @property
+    def changes(self) -> str:
+        return f"{self.work_dir}/changes"
+
     def manifest(self, spark: SparkSession) -> DataFrame:
         return read_manifest(spark, self.manifest_path)
 
@@ -71,17 +75,30 @@ def window_handler(
 
 def running_handler(
     spark: SparkSession, job: FeedJob, archive: str, limit_pct: float = DEFAULT_LIMIT_PCT, k: int | None = DEFAULT_TOP_K, show: bool = True,
+    changes: bool = False,
 ) -> BatchHandler:
-    """The all-time leaderboard: the reviews at ``archive`` and all that the feed has brought, ranked after every tick."""
-    board = running.RunningBoard(job.manifest_reader(spark), job.state, job.output, limit_pct, k, show)
+    """The all-time leaderboard: the reviews at ``archive`` and all that the feed has brought, ranked after every tick.
+
+    With ``changes``, the cuisines that enter, leave or change rank are kept for each tick; see :func:`read_changes`.
+    """
+    board = running.RunningBoard(job.manifest_reader(spark), job.state, job.output, limit_pct, k, show, job.changes if changes else None)
     return running.running_leaderboards(board, partial(read_reviews, spark, archive), job.quarantine)
 
 
 def finish_running(
     spark: SparkSession, job: FeedJob, limit_pct: float = DEFAULT_LIMIT_PCT, k: int | None = DEFAULT_TOP_K, show: bool = True,
+    changes: bool = False,
 ) -> None:
     """Write the boards of the last ticks if those brought no review."""
-    running.RunningBoard(job.manifest_reader(spark), job.state, job.output, limit_pct, k, show).finish(spark)
+    changes_dir = job.changes if changes else None
+    running.RunningBoard(job.manifest_reader(spark), job.state, job.output, limit_pct, k, show, changes_dir).finish(spark)
+
+
+def read_changes(spark: SparkSession, job: FeedJob) -> DataFrame:
+    """What every tick changed on the all-time leaderboard: tick, cuisine, old_rank, new_rank."""
+    schema = "cuisine string, old_rank long, new_rank long, tick long"
+    found = spark.read.schema(schema).parquet(job.changes) if _has_files(spark, job.changes) else spark.createDataFrame([], schema)
+    return found.select("tick", "cuisine", "old_rank", "new_rank")
 
 
 def start_lines(spark: SparkSession, job: FeedJob, handler: BatchHandler, processing_time: str = "0 seconds"):

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateboard.operators.leaderboard import rank_summary
+from plateboard.operators.storage import materialize
 from plateboard.operators.summary import FLOOR, MEASURES, key_summary, resum
 from plateboard.sources.feed import file_ticks
 from plateboard.streaming.batches import (
     BatchHandler, Manifest, latest_tick, note_latest_tick, parsed_lines, reviews_of_batch, store_summary, stored_summaries,
     write_partitions, write_ranking,
 )
-from plateboard.streaming.source import folder_exists
+from plateboard.streaming.source import folder_exists, partition_numbers
 
 #: Stands for the archive, which is there before the first tick.
 BEFORE_ALL = -1
@@ -32,6 +33,8 @@ class RunningBoard:
     limit_pct: float
     k: int | None
     show: bool
+    #: Where each tick's changes of the board go; None: nowhere.
+    changes_dir: str | None = None
 
     @property
     def totals_dir(self) -> str:
@@ -41,40 +44,54 @@ class RunningBoard:
         write_partitions(key_summary(archive).withColumn("tick", F.lit(BEFORE_ALL).cast("long")), self.totals_dir, "tick")
 
     def _totals(self, spark: SparkSession, ticks: list[int]) -> DataFrame:
+        if not ticks:
+            return spark.createDataFrame([], TOTALS)
         reader = spark.read.schema(TOTALS).option("basePath", self.totals_dir)
         return reader.parquet(*[f"{self.totals_dir}/tick={t}" for t in ticks])
 
-    def _tick_before(self, spark: SparkSession, tick: int) -> int:
-        """The last tick before ``tick`` that has totals."""
-        while True:
-            listed = file_ticks(self.manifest()).where(F.col("tick") < tick).agg(F.max("tick")).first()[0]
-            if listed is None:
-                return BEFORE_ALL
-            if folder_exists(spark, f"{self.totals_dir}/tick={listed}"):
-                return listed
-            tick = listed
-
-    def rank(self, spark: SparkSession, first: int, last: int) -> None:
-        """Add up and rank the ticks with files from ``first`` to ``last``, going on from the totals before them."""
-        listed = file_ticks(self.manifest()).where(F.col("tick").between(first, last)).select("tick").distinct()
-        ticks = sorted(r["tick"] for r in listed.collect())
-        if not ticks:
+    def rank(self, spark: SparkSession, changed: list[int], last: int) -> None:
+        """Rank all ticks up to ``last`` from the first one on that got reviews (``changed``) or has no board yet.
+
+        A tick's totals are stored once its board is out, so after a failure no board is missed.
+        """
+        listed = file_ticks(self.manifest()).where(F.col("tick") <= last).select("tick").distinct()
+        listed = [r["tick"] for r in listed.collect()]
+        done = partition_numbers(spark, self.totals_dir, "tick")
+        first = min([*changed, *(t for t in listed if t not in done)], default=None)
+        if first is None:
             return
-        own = [t for t in ticks if folder_exists(spark, f"{self.state_dir}/tick={t}")]
-        parts = self._totals(spark, [self._tick_before(spark, first)]).union(stored_summaries(spark, self.state_dir, own).drop("batch_id"))
+        ticks = sorted(t for t in listed if t >= first)
+        own = sorted(partition_numbers(spark, self.state_dir, "tick").intersection(ticks))
+        before = self._totals(spark, sorted(t for t in done if t < first)[-1:])
+        parts = before.unionByName(stored_summaries(spark, self.state_dir, own).drop("batch_id"))
         later = F.filter(F.array(*[F.lit(t).cast("long") for t in ticks]), lambda t: t >= F.col("tick"))
-        totals = resum(parts.select("cuisine", *MEASURES, F.explode(later).alias("tick")), "cuisine", ("tick",))
-        write_partitions(totals, self.totals_dir, "tick")
-        ranked = rank_summary(self._totals(spark, ticks), "cuisine", ("tick",), FLOOR, self.limit_pct, self.k)
+        totals = materialize(resum(parts.select("cuisine", *MEASURES, F.explode(later).alias("tick")), "cuisine", ("tick",)))
+        ranked = rank_summary(totals, "cuisine", ("tick",), FLOOR, self.limit_pct, self.k)
         write_ranking(ranked, self.output_dir, "tick", ticks, "parquet", self.show)
+        if self.changes_dir:
+            start = rank_summary(before, "cuisine", ("tick",), FLOOR, self.limit_pct, self.k)
+            write_ranking(board_changes(start.unionByName(ranked), ticks), self.changes_dir, "tick", ticks, "parquet", False)
+        write_partitions(totals, self.totals_dir, "tick")
 
     def finish(self, spark: SparkSession) -> None:
         """Rank the ticks after the last one that brought a review, up to the manifest's last."""
-        if not folder_exists(spark, f"{self.state_dir}_latest"):
-            return
-        latest = spark.read.schema("latest long").parquet(f"{self.state_dir}_latest").agg(F.max("latest")).first()[0]
         last = file_ticks(self.manifest()).agg(F.max("tick")).first()[0]
-        self.rank(spark, 0 if latest is None else latest + 1, last)
+        if last is not None and folder_exists(spark, f"{self.state_dir}_latest"):
+            self.rank(spark, [], last)
+
+
+def board_changes(boards: DataFrame, ticks: list[int]) -> DataFrame:
+    """What each of ``ticks`` changed: one row per cuisine that entered, left or has another rank than on the board before.
+
+    ``boards`` also holds the board before the first of ``ticks``.  ``old_rank`` is null where a
+    cuisine enters, ``new_rank`` where it leaves; null is a cuisine.
+    """
+    following = F.array_min(F.filter(F.array(*[F.lit(t).cast("long") for t in ticks]), lambda t: t > F.col("tick")))
+    none = F.lit(None).cast("long")
+    old = boards.select(following.alias("tick"), "cuisine", F.col("rank").alias("old_rank"), none.alias("new_rank"))
+    new = boards.where(F.col("tick") >= ticks[0]).select("tick", "cuisine", none, "rank")
+    pairs = old.where(F.col("tick").isNotNull()).union(new).groupBy("tick", "cuisine")
+    return pairs.agg(F.max("old_rank").alias("old_rank"), F.max("new_rank").alias("new_rank")).where("not (old_rank <=> new_rank)")
 
 
 def running_leaderboards(board: RunningBoard, archive: Callable[[], DataFrame], quarantine_dir: str | None = None) -> BatchHandler:
@@ -94,8 +111,8 @@ def running_leaderboards(board: RunningBoard, archive: Callable[[], DataFrame],
         parsed.unpersist()
         previous = latest_tick(spark, board.state_dir, batch_id - 1)
         latest = max([*ticks, *([] if previous is None else [previous])], default=None)
-        if ticks:
-            board.rank(spark, min([*ticks, 0 if previous is None else previous + 1]), latest)
+        if latest is not None:
+            board.rank(spark, ticks, latest)
         note_latest_tick(spark, board.state_dir, batch_id, latest)
 
     return handle

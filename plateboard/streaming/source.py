@@ -26,6 +26,13 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def partition_numbers(spark: SparkSession, path: str, by: str) -> set[int]:
+    """The values of the ``by=value`` folders in ``path``, from one listing; none if it does not exist."""
+    hpath, fs = _hadoop_path(spark, path)
+    names = [f.getPath().getName() for f in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return {int(name.removeprefix(f"{by}=")) for name in names if name.startswith(f"{by}=")}
+
+
 def ensure_folder(spark: SparkSession, path: str) -> None:
     """Create the watched folder if it does not exist yet, so a query can start before the first delivery."""
     hpath, fs = _hadoop_path(spark, path)
