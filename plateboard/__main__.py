@@ -45,6 +45,7 @@ def _args(argv=None):
     windows = sub.add_parser("windows", help="rank windows of micro-batches of a watched folder")
     windows.add_argument("--size", type=int, default=4, help="micro-batches in a window")
     windows.add_argument("--slide", type=int, default=4, help="micro-batches between the ends of two windows")
+    windows.add_argument("--late-ticks", type=int, default=None, help="how many ticks late a file may come; older state is removed (default: any number)")
     for live in (stream, windows):
         live.add_argument("--watch", required=True, help="folder where the files land")
         live.add_argument("--result", required=True, help="work folder: output, quarantine, state and checkpoint")
@@ -73,7 +74,7 @@ def main(argv=None) -> None:
 def rank_stream(spark: SparkSession, a: argparse.Namespace) -> None:
     job = jobs.FeedJob(a.watch, a.manifest, a.result.rstrip("/"), a.max_files)
     if a.command == "windows":
-        handler = jobs.window_handler(spark, job, a.size, a.slide, a.limit)
+        handler = jobs.window_handler(spark, job, a.size, a.slide, a.limit, late_ticks=a.late_ticks)
     else:
         handler = jobs.leaderboard_handler(spark, job, a.limit)
     if a.once:

@@ -22,6 +22,7 @@ from plateboard.operators.summary import FLOOR, key_summary, resum
 from plateboard.operators.windows import window_ends
 from plateboard.sources.feed import file_ticks, with_known_tick
 from plateboard.sources.ingest import parse_lines, quarantine, restaurant_id, valid_reviews
+from plateboard.streaming.retention import Retention
 from plateboard.streaming.source import folder_exists
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -249,6 +250,7 @@ def window_leaderboards(
     fmt: str = "parquet",
     show: bool = True,
     key: str = "cuisine",
+    late_ticks: int | None = None,
 ) -> BatchHandler:
     """Windowed leaderboard: keep each batch's per-tick summary, rank windows as they close.
 
@@ -258,23 +260,37 @@ def window_leaderboards(
     A window closes when a batch reaches its last tick; a late file ranks the
     closed windows that hold its tick again, and no others.  Each batch notes
     the latest tick beside the state, where the next batch finds it.
+
+    With ``late_ticks``, files may come that many ticks late at most: reviews that come later go to
+    the quarantine, and summaries that no window needs any more are removed.  Raising it
+    for a job that has run already needs a new work folder.
     """
+    if late_ticks is not None and not quarantine_dir:
+        raise ValueError("late_ticks needs a quarantine for the reviews that come later")
+    retention = None if late_ticks is None else Retention(state_dir, late_ticks, size)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        previous = latest_tick(spark, state_dir, batch_id - 1)
         parsed = parsed_lines(batch, key)
         if quarantine_dir:
             parsed = parsed.persist()
-        ticks = store_summary(reviews_of_batch(parsed, manifest, quarantine_dir, batch_id), state_dir, batch_id, key)
+        lines = parsed
+        if retention:
+            retention.begin(spark)
+            if manifest is not None:
+                lines = retention.mark_late(parsed, file_ticks(manifest()), previous)
+        ticks = store_summary(reviews_of_batch(lines, manifest, quarantine_dir, batch_id), state_dir, batch_id, key)
         parsed.unpersist()
         if manifest is None:
             ticks = [batch_id]
-        previous = latest_tick(spark, state_dir, batch_id - 1)
         latest = max([*ticks, *([] if previous is None else [previous])], default=None)
         if ticks:
             ends = ends_to_rank(ticks, previous, latest, size, slide)
             rank_windows(spark, state_dir, output_dir, ends, size, slide, limit_pct, k, fmt, show, key)
         note_latest_tick(spark, state_dir, batch_id, latest)
+        if retention:
+            retention.end(spark, ticks, batch_id, previous)
 
     return handle
 

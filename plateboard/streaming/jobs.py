@@ -66,10 +66,10 @@ def leaderboard_handler(
 
 def window_handler(
     spark: SparkSession, job: FeedJob, size: int = 4, slide: int = 4, limit_pct: float = DEFAULT_LIMIT_PCT,
-    k: int | None = DEFAULT_TOP_K, fmt: str = "parquet", show: bool = True, key: str = "cuisine",
+    k: int | None = DEFAULT_TOP_K, fmt: str = "parquet", show: bool = True, key: str = "cuisine", late_ticks: int | None = None,
 ) -> BatchHandler:
     return batches.window_leaderboards(
-        job.manifest_reader(spark), job.state, job.output, size, slide, job.quarantine, limit_pct, k, fmt, show, key
+        job.manifest_reader(spark), job.state, job.output, size, slide, job.quarantine, limit_pct, k, fmt, show, key, late_ticks
     )
 
 
@@ -126,14 +126,16 @@ def start_leaderboard_service(
 
 def start_window_service(
     spark: SparkSession, job: FeedJob, size: int = 4, slide: int = 4, processing_time: str = "3 seconds",
-    limit_pct: float = DEFAULT_LIMIT_PCT, k: int | None = DEFAULT_TOP_K, show: bool = True,
+    limit_pct: float = DEFAULT_LIMIT_PCT, k: int | None = DEFAULT_TOP_K, show: bool = True, late_ticks: int | None = None,
 ):
     """The windowed leaderboard as a long-running query cut every ``processing_time``.
 
     With a manifest, windows count its ticks.  Without one they count the micro-batches
     that brought files: each holds the last ``size`` of them, every ``slide`` of them.
+    ``late_ticks`` keeps the state bounded, see :func:`plateboard.streaming.batches.window_leaderboards`.
     """
-    return start_lines(spark, job, window_handler(spark, job, size, slide, limit_pct, k, show=show), processing_time)
+    handler = window_handler(spark, job, size, slide, limit_pct, k, show=show, late_ticks=late_ticks)
+    return start_lines(spark, job, handler, processing_time)
 
 
 def finish_windows(

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 LINE_SCHEMA = StructType([StructField("value", StringType())])
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -17,25 +17,25 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 def qualified_root(spark: SparkSession, path: str) -> str:
     """The folder as Spark names its files: a fully qualified URI without a trailing slash."""
-    hpath, fs = _hadoop_path(spark, path)
+    hpath, fs = hadoop_path(spark, path)
     return str(fs.makeQualified(hpath).toString()).rstrip("/")
 
 
 def folder_exists(spark: SparkSession, path: str) -> bool:
-    hpath, fs = _hadoop_path(spark, path)
+    hpath, fs = hadoop_path(spark, path)
     return fs.exists(hpath)
 
 
 def partition_numbers(spark: SparkSession, path: str, by: str) -> set[int]:
     """The values of the ``by=value`` folders in ``path``, from one listing; none if it does not exist."""
-    hpath, fs = _hadoop_path(spark, path)
+    hpath, fs = hadoop_path(spark, path)
     names = [f.getPath().getName() for f in fs.listStatus(hpath)] if fs.exists(hpath) else []
     return {int(name.removeprefix(f"{by}=")) for name in names if name.startswith(f"{by}=")}
 
 
 def ensure_folder(spark: SparkSession, path: str) -> None:
     """Create the watched folder if it does not exist yet, so a query can start before the first delivery."""
-    hpath, fs = _hadoop_path(spark, path)
+    hpath, fs = hadoop_path(spark, path)
     if not fs.exists(hpath):
         fs.mkdirs(hpath)
 

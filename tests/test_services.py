@@ -10,6 +10,7 @@ import pytest
 from plateboard.__main__ import main
 from plateboard.sources.ingest import parse_lines, utc_time
 from plateboard.streaming import jobs
+from plateboard.streaming.retention import TOO_LATE
 from plateboard.streaming.runner import keep_running
 
 LINE = json.dumps({"cuisine": "A", "evaluation": "Positive", "points": 5})
@@ -98,3 +99,37 @@ def test_event_batches_before_the_first_window_are_ranked(spark, tmp_path):
     table = spark.createDataFrame(rows, "ts string, user_id long, event_type string, props string")
     table.withColumn("ts", table["ts"].cast("timestamp_ntz")).write.parquet(f"{tmp_path}/events.parquet")
     assert sorted(r["batch_id"] for r in events.events_batch_leaderboard(spark, str(tmp_path)).collect()) == [-6, 1]
+
+
+def _numbers(folder):
+    return sorted(int(n.split("=")[1]) for n in os.listdir(folder) if "=" in n)
+
+
+def test_window_state_stays_bounded_and_very_late_reviews_are_kept_aside(spark, tmp_path):
+    """Windows of two ticks, of which every other brings a file, at most one tick late; the process is restarted after tick 6."""
+    job = jobs.FeedJob(f"{tmp_path}/in", f"{tmp_path}/manifest", f"{tmp_path}/work")
+    new_handler = lambda: jobs.window_handler(spark, job, 2, 1, show=False, late_ticks=1)
+    handler = new_handler()
+    for tick in range(0, 16, 2):
+        handler = new_handler() if tick == 8 else handler
+        _deliver(job.watch_dir, [f"f{tick}"])
+        _list_files(spark, job.manifest_path, [f"f{tick}"], tick)
+        jobs.run_lines(spark, job, handler)
+    # The ended process left the ticks that were open; of its own the new one keeps what late files may need.
+    assert _numbers(job.state) == [2, 4, 6, 10, 12, 14] and _numbers(f"{job.state}_latest") == [2, 3, 6, 7]
+    boards = lambda: sorted((r["window_end"], r["reviews"]) for r in jobs.read_output(spark, job).select("window_end", "reviews").collect())
+    assert boards() == [(end, 3) for end in range(15)]
+
+    _deliver(job.watch_dir, ["late", "too-late"])
+    spark.createDataFrame([("late", 13), ("too-late", 12)], "file_name string, tick long").write.mode("append").parquet(job.manifest_path)
+
+    def crash_after_write(batch, batch_id):
+        handler(batch, batch_id)
+        raise RuntimeError("made-up failure after the batch wrote its output")
+
+    with pytest.raises(Exception, match="made-up failure"):
+        jobs.run_lines(spark, job, crash_after_write)
+    jobs.run_lines(spark, job, new_handler())
+    assert boards() == [*((end, 3) for end in range(13)), (13, 6), (14, 6)]
+    aside = jobs.quarantine_report(spark, job).collect()
+    assert [(r["file_name"], r["tick"], r["value"], r["reason"]) for r in aside] == [("too-late", 12, LINE, TOO_LATE)] * 3
