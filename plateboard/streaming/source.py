@@ -8,6 +8,27 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 LINE_SCHEMA = StructType([StructField("value", StringType())])
 
+#: What a feed query needs of its session, unless the user's session says otherwise.
+STREAM_SETTINGS = {
+    # Batches keep small results and use them several times; each use then takes few tasks, not one per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A batch of many small files is listed at once, not by a Spark task per file that sends its entry to the driver.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000000",
+}
+
+
+def stream_session(spark: SparkSession, settings: dict[str, str] | None = None) -> SparkSession:
+    """A session for a feed query: that of the user with :data:`STREAM_SETTINGS`, and with ``settings`` whatever the user's says.
+
+    The user's own session is left as it is.
+    """
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**STREAM_SETTINGS, **spark.conf.getAll, **(settings or {})}.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
 
 def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -52,14 +73,17 @@ def with_file_name(lines: DataFrame, root_uri: str) -> DataFrame:
     return lines.select(relative_name(F.col("_metadata.file_path"), root_uri).alias("file_name"), "value")
 
 
-def feed_stream(spark: SparkSession, watch_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def feed_stream(
+    spark: SparkSession, watch_dir: str, max_files_per_trigger: int | None = None, settings: dict[str, str] | None = None
+) -> DataFrame:
     """Every line of every file that lands in ``watch_dir`` (sub-folders included), once.
 
     The schema is declared, so no file is read to infer it.  Files already
-    in the folder when the query first starts are read too.
+    in the folder when the query first starts are read too.  The query gets
+    a session of its own, see :func:`stream_session`.
     """
     ensure_folder(spark, watch_dir)
-    reader = spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", "true")
+    reader = stream_session(spark, settings).readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     lines = reader.text(watch_dir)

@@ -261,3 +261,38 @@ def test_all_time_board_takes_late_files_and_replays_a_crashed_batch(feed, tmp_p
                 kept.append((key, len(own), bad, net, net / len(own)))
         assert got.get(tick, []) == sorted(kept, key=lambda r: (-r[4], -r[1], r[0] or "")), tick
     assert [(r["tick"], r["value"]) for r in jobs.quarantine_report(spark, job).collect()] == [(5, "{'cuisine': 'B'}")]
+
+
+@pytest.fixture()
+def many_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def _many_cuisines(job, spark):
+    """Made-up reviews of 60 cuisines, posted in one hour, as one file of tick 0."""
+    with open(os.path.join(job.watch_dir, "many.jsonl"), "w", encoding="utf-8") as f:
+        for i in range(60):
+            f.write(json.dumps({"cuisine": f"C{i}", "evaluation": None, "points": 1, "posted_at": "2026-05-04T06:01:00Z"}) + "\n")
+    spark.createDataFrame([("many.jsonl", 0)], "file_name string, tick bigint").write.mode("append").parquet(job.manifest_path)
+
+
+def test_small_results_of_a_batch_are_not_spread_over_all_shuffle_partitions(feed, many_partitions):
+    spark, _, job = feed
+    _many_cuisines(job, spark)
+    jobs.run_lines(spark, job, jobs.leaderboard_handler(spark, job, show=False))
+    written = [f for f in os.listdir(f"{job.state}/tick=0/batch_id=0") if f.endswith(".parquet")]
+    assert len(written) == 1 and spark.read.parquet(job.state).count() == 60
+
+
+def test_a_feed_query_takes_over_what_the_user_has_set(feed):
+    spark, _, job = feed
+    listing = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+    assert int(feed_stream(spark, job.watch_dir).sparkSession.conf.get(listing)) > 100_000
+    spark.conf.set(listing, "7")
+    try:
+        assert feed_stream(spark, job.watch_dir).sparkSession.conf.get(listing) == "7"
+    finally:
+        spark.conf.unset(listing)
