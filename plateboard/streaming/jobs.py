@@ -153,11 +153,18 @@ def finish_windows(
         batches.finish_windows(spark, job.state, job.output, int(last), size, slide, limit_pct, k, fmt, show, key)
 
 
-def run_event_time(spark: SparkSession, job: FeedJob, delay: str = "30 minutes", window: str = "1 hour") -> None:
-    """One bounded run of the posting-time window aggregation; changed windows go to the job's output."""
+def run_event_time(
+    spark: SparkSession, job: FeedJob, delay: str = "30 minutes", window: str = "1 hour", state_partitions: int = 8
+) -> None:
+    """One bounded run of the posting-time window aggregation; changed windows go to the job's output.
+
+    The state is one row per cuisine and open window, however many reviews those hold.  Every batch loads and stores
+    each of its ``state_partitions``, so they are few; the first run on a checkpoint fixes their number.
+    """
     from plateboard.streaming import event_time
 
-    aggs = event_time.window_aggregates(event_time.posted_reviews(feed_stream(spark, job.watch_dir, job.max_files)), delay, window)
+    lines = feed_stream(spark, job.watch_dir, job.max_files, {"spark.sql.shuffle.partitions": str(state_partitions)})
+    aggs = event_time.window_aggregates(event_time.posted_reviews(lines), delay, window)
     q = (
         aggs.writeStream.outputMode("update")
         .foreachBatch(event_time.record_updates(job.output))

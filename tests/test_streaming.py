@@ -287,6 +287,15 @@ def test_small_results_of_a_batch_are_not_spread_over_all_shuffle_partitions(fee
     assert len(written) == 1 and spark.read.parquet(job.state).count() == 60
 
 
+def test_posting_time_windows_keep_their_state_in_few_partitions(feed, many_partitions):
+    spark, _, job = feed
+    _many_cuisines(job, spark)
+    jobs.run_event_time(spark, job)
+    assert len([p for p in os.listdir(f"{job.checkpoint}/state/0") if p.isdigit()]) == 8
+    assert event_time.latest_aggregates(spark, job.output).count() == 60
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "64"
+
+
 def test_a_feed_query_takes_over_what_the_user_has_set(feed):
     spark, _, job = feed
     listing = "spark.sql.sources.parallelPartitionDiscovery.threshold"
