@@ -234,7 +234,7 @@ def latest_tick(spark: SparkSession, state_dir: str, batch_id: int) -> int | Non
 
 
 def note_latest_tick(spark: SparkSession, state_dir: str, batch_id: int, latest: int | None) -> None:
-    noted = spark.range(1).select(F.lit(latest).cast("long").alias("latest"))
+    noted = spark.range(0, 1, 1, 1).select(F.lit(latest).cast("long").alias("latest"))
     noted.write.mode("overwrite").parquet(f"{state_dir}_latest/batch_id={batch_id}")
 
 

@@ -305,3 +305,9 @@ def test_a_feed_query_takes_over_what_the_user_has_set(feed):
         assert feed_stream(spark, job.watch_dir).sparkSession.conf.get(listing) == "7"
     finally:
         spark.conf.unset(listing)
+
+
+def test_the_latest_tick_is_noted_by_one_task(spark, tmp_path):
+    batches.note_latest_tick(spark, f"{tmp_path}/state", 0, 5)
+    assert batches.latest_tick(spark, f"{tmp_path}/state", 0) == 5
+    assert len([f for f in os.listdir(f"{tmp_path}/state_latest/batch_id=0") if f.startswith("part-")]) == 1
