@@ -38,6 +38,11 @@ def parsed_lines(batch: DataFrame, key: str = "cuisine") -> DataFrame:
     return parse_lines(batch) if key == "cuisine" else parse_lines(batch, fields={key: restaurant_id()}, required=(key,))
 
 
+def invalid_text_only(parsed: DataFrame) -> DataFrame:
+    """Parsed lines as a batch caches them: the text, which is most of a line, is kept of invalid ones only."""
+    return parsed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+
+
 def write_partitions(df: DataFrame, path: str, by: str, fmt: str = "parquet") -> None:
     """Overwrite only the ``by=value`` folders that ``df`` has rows for."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by)
@@ -113,7 +118,7 @@ def tick_leaderboards(
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_lines(batch)
         if quarantine_dir:
-            parsed = parsed.persist()
+            parsed = invalid_text_only(parsed).persist()
         ticks = store_summary(reviews_of_batch(parsed, manifest, quarantine_dir, batch_id), state_dir, batch_id)
         summary = resum(stored_summaries(batch.sparkSession, state_dir, ticks), "cuisine", ("tick",))
         write_ranking(rank_summary(summary, "cuisine", ("tick",), FLOOR, limit_pct, k), output_dir, "tick", ticks, fmt, show)
@@ -138,7 +143,7 @@ def batch_leaderboards(
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_lines(batch)
         if quarantine_dir:
-            parsed = parsed.persist()
+            parsed = invalid_text_only(parsed).persist()
             bad = quarantine(parsed, ("file_name", "value")).withColumn("batch_id", F.lit(batch_id).cast("long"))
             write_partitions(bad, quarantine_dir, "batch_id")
         reviews = valid_reviews(parsed).withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -273,8 +278,8 @@ def window_leaderboards(
         spark = batch.sparkSession
         previous = latest_tick(spark, state_dir, batch_id - 1)
         parsed = parsed_lines(batch, key)
-        if quarantine_dir:
-            parsed = parsed.persist()
+        if quarantine_dir:  # with a retention, valid lines may yet turn out too late
+            parsed = (parsed if retention else invalid_text_only(parsed)).persist()
         lines = parsed
         if retention:
             retention.begin(spark)

@@ -106,9 +106,18 @@ def start_lines(spark: SparkSession, job: FeedJob, handler: BatchHandler, proces
     return start(feed_stream(spark, job.watch_dir, job.max_files), handler, job.checkpoint, processing_time)
 
 
-def run_lines(spark: SparkSession, job: FeedJob, handler: BatchHandler) -> None:
-    """One bounded run of a line job: every file now in the folder, then stop."""
-    run_available(feed_stream(spark, job.watch_dir, job.max_files), handler, job.checkpoint)
+def feed_lines(spark: SparkSession, job: FeedJob) -> DataFrame:
+    """The job's watched folder as a stream of lines, for any number of runs."""
+    return feed_stream(spark, job.watch_dir, job.max_files)
+
+
+def run_lines(spark: SparkSession, job: FeedJob, handler: BatchHandler, lines: DataFrame | None = None) -> None:
+    """One bounded run of a line job: every file now in the folder, then stop.
+
+    Opening the stream lists the whole folder.  A process that runs the job after every delivery
+    opens it once, with :func:`feed_lines`, and hands it in as ``lines``.
+    """
+    run_available(feed_lines(spark, job) if lines is None else lines, handler, job.checkpoint)
 
 
 def start_leaderboard_service(

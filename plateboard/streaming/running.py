@@ -13,7 +13,7 @@ from plateboard.operators.storage import materialize
 from plateboard.operators.summary import FLOOR, MEASURES, key_summary, resum
 from plateboard.sources.feed import file_ticks
 from plateboard.streaming.batches import (
-    BatchHandler, Manifest, latest_tick, note_latest_tick, parsed_lines, reviews_of_batch, store_summary, stored_summaries,
+    BatchHandler, Manifest, invalid_text_only, latest_tick, note_latest_tick, parsed_lines, reviews_of_batch, store_summary, stored_summaries,
     write_partitions, write_ranking,
 )
 from plateboard.streaming.source import folder_exists, partition_numbers
@@ -106,7 +106,7 @@ def running_leaderboards(board: RunningBoard, archive: Callable[[], DataFrame],
         spark = batch.sparkSession
         if batch_id == 0:
             board.start(archive())
-        parsed = parsed_lines(batch).persist()
+        parsed = invalid_text_only(parsed_lines(batch)).persist()
         ticks = store_summary(reviews_of_batch(parsed, board.manifest, quarantine_dir, batch_id), board.state_dir, batch_id)
         parsed.unpersist()
         previous = latest_tick(spark, board.state_dir, batch_id - 1)

@@ -311,3 +311,16 @@ def test_the_latest_tick_is_noted_by_one_task(spark, tmp_path):
     batches.note_latest_tick(spark, f"{tmp_path}/state", 0, 5)
     assert batches.latest_tick(spark, f"{tmp_path}/state", 0) == 5
     assert len([f for f in os.listdir(f"{tmp_path}/state_latest/batch_id=0") if f.startswith("part-")]) == 1
+
+
+def test_one_open_stream_serves_all_runs_of_a_job_and_valid_text_is_not_cached(feed):
+    spark, landing, job = feed
+    lines = jobs.feed_lines(spark, job)  # opened before the first file is there
+    handler = jobs.leaderboard_handler(spark, job, show=False)
+    for t in range(8):
+        _publish(landing, job.watch_dir, t)
+        jobs.run_lines(spark, job, handler, lines)
+    assert _by_scope(jobs.read_output(spark, job).collect(), "tick") == EXPECTED[(1, 1)]
+    parsed = batches.parsed_lines(read_folder(spark, job.watch_dir))
+    kept = batches.invalid_text_only(parsed).where("value is not null").select("value").collect()
+    assert [r["value"] for r in kept] == ["{'cuisine': 'B'}"]
