@@ -42,7 +42,7 @@ BAD_POINTS = "points is not a 64-bit integer"
 NOT_FINITE = "points is not a finite number"
 
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
-_NUMBER_PATTERN = r"^(BIGINT|INT|SMALLINT|TINYINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
+_NUMBER_PATTERN = r"^(BIGINT|INT|SMALLINT|TINYINT|FLOAT|DOUBLE|DECIMAL[(].*[)])$"
 #: A number given as the cuisine, as it is written in the line.
 _NUMBER_TEXT = r'"cuisine"[ \t\r\n]*:[ \t\r\n]*(-?[0-9][0-9.eE+-]*)'
 _END = "end of line"
@@ -75,28 +75,26 @@ def utc_time(text: Column) -> Column:
 
 
 def _reason(fractions: bool) -> Column:
-    t = F.col("_t")
-    closed = F.coalesce(F.expr("try_variant_get(_v, '$[1]', 'string')") == _END, F.lit(False))
+    """The first fault of a line, null if it has none; one SQL text, since streams build it anew for every batch."""
     # A line that holds the marker itself could close the array early; the marker then stands in it twice.
-    closed &= ~t.contains(_END) | F.expr("variant_get(_v, '$[2]') is null and json_array_length(concat('[', _t, ']')) = 1")
-    ct, et, pt = F.col("_ct"), F.col("_et"), F.col("_pt")
+    alone = f"(not contains(_t, '{_END}') or variant_get(_v, '$[2]') is null and json_array_length(concat('[', _t, ']')) = 1)"
+    closed = f"(coalesce(try_variant_get(_v, '$[1]', 'string') = '{_END}', false) and {alone})"
     if fractions:
-        finite = F.abs(F.expr("try_variant_get(_v, '$[0].points', 'double')")) < float("inf")
-        bad_points = F.when(~(pt.rlike(_NUMBER_PATTERN) & finite), F.lit(NOT_FINITE))
+        good_points = f"_pt rlike '{_NUMBER_PATTERN}' and abs(try_variant_get(_v, '$[0].points', 'double')) < double('infinity')"
     else:
-        bad_points = F.when(~pt.isin(*_INTEGER_TYPES), F.lit(BAD_POINTS))
-    return (
-        F.when(t == "", F.lit(BLANK))
-        .when(~closed & F.expr("try_parse_json(_t)").isNull(), F.lit(NOT_JSON))
-        .when(~t.startswith("{"), F.lit(NOT_OBJECT))
-        .when(~closed, F.lit(TRAILING))
-        .when(ct.isNull(), F.lit(MISSING_CUISINE))
-        .when(et.isNull(), F.lit(MISSING_EVALUATION))
-        .when(pt.isNull(), F.lit(MISSING_POINTS))
-        .when(~(ct.isin("STRING", "VOID") | ct.rlike(_NUMBER_PATTERN)), F.lit(BAD_CUISINE))
-        .when(~et.isin("STRING", "VOID"), F.lit(BAD_EVALUATION))
-        .otherwise(bad_points)
-    )
+        good_points = f"_pt in {_INTEGER_TYPES}"
+    return F.expr(f"""case
+        when _t = '' then '{BLANK}'
+        when not {closed} and try_parse_json(_t) is null then '{NOT_JSON}'
+        when not startswith(_t, '{{') then '{NOT_OBJECT}'
+        when not {closed} then '{TRAILING}'
+        when _ct is null then '{MISSING_CUISINE}'
+        when _et is null then '{MISSING_EVALUATION}'
+        when _pt is null then '{MISSING_POINTS}'
+        when not (_ct in ('STRING', 'VOID') or _ct rlike '{_NUMBER_PATTERN}') then '{BAD_CUISINE}'
+        when not _et in ('STRING', 'VOID') then '{BAD_EVALUATION}'
+        when not ({good_points}) then '{NOT_FINITE if fractions else BAD_POINTS}'
+        end""")
 
 
 def parse_lines(

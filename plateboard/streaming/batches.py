@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from plateboard.functions.scoring import DEFAULT_LIMIT_PCT, DEFAULT_TOP_K
@@ -43,23 +43,30 @@ def invalid_text_only(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
 
 
-def write_partitions(df: DataFrame, path: str, by: str, fmt: str = "parquet") -> None:
-    """Overwrite only the ``by=value`` folders that ``df`` has rows for."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by)
+def write_partitions(df: DataFrame, path: str, by: str | tuple[str, ...], fmt: str = "parquet") -> None:
+    """Overwrite only the ``by=value`` folders that ``df`` has rows for; several columns make nested folders."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*([by] if isinstance(by, str) else by))
     if fmt == "json":
         writer.option("ignoreNullFields", "false").json(path)
     else:
         writer.parquet(path)
 
 
+def write_noting(df: DataFrame, path: str, by: str, within: tuple[str, ...] = (), fmt: str = "parquet") -> list[int]:
+    """:func:`write_partitions`, which also returns the values of ``by`` that it wrote, noted by the job that writes."""
+    noted = Observation()
+    write_partitions(df.observe(noted, F.collect_set(by).alias("values")), path, (by, *within), fmt)
+    return sorted(noted.get.get("values") or [])
+
+
 def write_ranking(ranked: DataFrame, path: str, by: str, scopes: list[int], fmt: str, show: bool) -> None:
     """Replace the rankings of ``scopes`` (values of ``by``) with those in ``ranked``, and print the best rows of each.
 
     A scope without rows may have had some before more reviews arrived; those are emptied too.
     """
-    ranked = ranked.persist()
-    write_partitions(ranked, path, by, fmt)
-    filled = {r[0] for r in ranked.select(by).distinct().collect()}
+    if show:
+        ranked = ranked.persist()
+    filled = write_noting(ranked, path, by, fmt=fmt)
     for scope in scopes:
         folder = f"{path}/{by}={scope}"
         if scope not in filled and folder_exists(ranked.sparkSession, folder):
@@ -67,7 +74,7 @@ def write_ranking(ranked: DataFrame, path: str, by: str, scopes: list[int], fmt:
     if show:
         best = ranked.where(F.col("rank") <= DEFAULT_TOP_K).orderBy(by, "rank")
         best.show(DEFAULT_TOP_K * max(1, len(filled)), truncate=False)
-    ranked.unpersist()
+        ranked.unpersist()
 
 
 def reviews_of_batch(parsed: DataFrame, manifest: Manifest | None, quarantine_dir: str | None, batch_id: int) -> DataFrame:
@@ -83,11 +90,8 @@ def reviews_of_batch(parsed: DataFrame, manifest: Manifest | None, quarantine_di
 
 def store_summary(reviews: DataFrame, state_dir: str, batch_id: int, key: str = "cuisine") -> list[int]:
     """Keep the batch's summary of each tick in ``state_dir``, replacing that of an earlier try; returns its ticks."""
-    summary = key_summary(reviews, key, ("tick",)).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
-    summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("tick", "batch_id").parquet(state_dir)
-    ticks = sorted(r["tick"] for r in summary.select("tick").distinct().collect())
-    summary.unpersist()
-    return ticks
+    summary = key_summary(reviews, key, ("tick",)).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    return write_noting(summary, state_dir, "tick", ("batch_id",))
 
 
 def stored_summaries(spark: SparkSession, state_dir: str, ticks: list[int], key: str = "cuisine") -> DataFrame:

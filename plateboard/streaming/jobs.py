@@ -9,7 +9,7 @@ state must survive together for a restart to resume where it stopped.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +54,11 @@ class FeedJob:
         return read_manifest(spark, self.manifest_path)
 
     def manifest_reader(self, spark: SparkSession) -> batches.Manifest | None:
-        return partial(self.manifest, spark) if self.manifest_path else None
+        """Reads the manifest anew at each call; its columns are looked up in the files only once."""
+        if not self.manifest_path:
+            return None
+        schema = cache(lambda: self.manifest(spark).schema)
+        return lambda: spark.read.schema(schema()).parquet(self.manifest_path)
 
 
 def leaderboard_handler(

@@ -324,3 +324,15 @@ def test_one_open_stream_serves_all_runs_of_a_job_and_valid_text_is_not_cached(f
     parsed = batches.parsed_lines(read_folder(spark, job.watch_dir))
     kept = batches.invalid_text_only(parsed).where("value is not null").select("value").collect()
     assert [r["value"] for r in kept] == ["{'cuisine': 'B'}"]
+
+
+def test_a_summary_is_stored_and_its_ticks_are_noted_by_one_write(spark, tmp_path):
+    rows = [(t, "A", None, 1) for t in (3, 1, 3)]
+    reviews = spark.createDataFrame(rows, "tick bigint, cuisine string, evaluation string, points bigint")
+    spark.sparkContext.setJobGroup("store", "one summary")
+    try:
+        assert batches.store_summary(reviews, f"{tmp_path}/state", 0) == [1, 3]
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("store")) <= 2  # the shuffle and the write
+        assert batches.store_summary(reviews.limit(0), f"{tmp_path}/state", 1) == []
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
